@@ -23,10 +23,13 @@ def _c(x: Column | str) -> Column:
 
 
 def parse_uint(text: Column | str) -> Column:
-    """Base-10 digits (leading zeros allowed) as a long, else null."""
+    """Base-10 digits (leading zeros allowed) as an int, else null."""
     c = _c(text)
-    stripped = F.regexp_replace(c, r"^0+(?=[0-9])", "")
-    return F.when(c.rlike(r"^[0-9]+$"), stripped.try_cast("bigint"))
+    return F.when(_digits(c), c.try_cast("int"))
+
+
+def _digits(c: Column) -> Column:
+    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
 
 
 def days_in_month(year: Column, month: Column) -> Column:
@@ -39,24 +42,33 @@ def days_in_month(year: Column, month: Column) -> Column:
     )
 
 
+def _clock(parts: list[Column | str]) -> Column:
+    """Timestamp of 4 or 5 date-part texts, null unless each is digits only,
+    the year is in range and the parts form a real date and time.
+
+    Each part is tested and cast once and `try_make_timestamp_ntz` rejects
+    impossible dates (31 November, 29 February of a common year, hour 24),
+    so the expression stays small and inside whole-stage codegen.
+    """
+    cols = [_c(p) for p in parts]
+    digits = _digits(cols[0])
+    for c in cols[1:]:
+        digits = digits & _digits(c)
+    ints = [c.try_cast("int") for c in cols]
+    minute = ints[4] if len(ints) > 4 else F.lit(0)
+    ts = F.try_make_timestamp_ntz(ints[0], ints[1], ints[2], ints[3], minute, F.lit(0))
+    return F.when(digits & ints[0].between(MIN_YEAR, MAX_YEAR), ts)
+
+
 def valid_clock_hour(year: Column | str, month: Column | str, day: Column | str,
                      hour: Column | str) -> Column:
     """True when the four texts are digits forming a real date and an hour 0-23."""
-    y, m, d, h = (parse_uint(x) for x in (year, month, day, hour))
-    ok = (
-        y.between(MIN_YEAR, MAX_YEAR)
-        & m.between(1, 12)
-        & (d >= 1)
-        & h.between(0, 23)
-    )
-    ok = ok & (d <= days_in_month(y, m))
-    return F.coalesce(ok, F.lit(False))
+    return _clock([year, month, day, hour]).isNotNull()
 
 
 def valid_clock_minute(year, month, day, hour, minute) -> Column:
     """True when the five texts form a real date, an hour 0-23 and a minute 0-59."""
-    mi = parse_uint(minute)
-    return valid_clock_hour(year, month, day, hour) & F.coalesce(mi.between(0, 59), F.lit(False))
+    return _clock([year, month, day, hour, minute]).isNotNull()
 
 
 def clock_hour(year, month, day, hour, fail: bool = True) -> Column:
@@ -64,20 +76,18 @@ def clock_hour(year, month, day, hour, fail: bool = True) -> Column:
 
     With `fail`, an impossible date raises an error; otherwise it gives null.
     """
-    y, m, d, h = (parse_uint(x).cast("int") for x in (year, month, day, hour))
-    ts = F.make_timestamp_ntz(y, m, d, h, F.lit(0), F.lit(0))
-    valid = valid_clock_hour(year, month, day, hour)
+    ts = _clock([year, month, day, hour])
+    if not fail:
+        return ts
     bad = F.raise_error(F.concat_ws(
         "-", F.lit("impossible reading date"),
         *[F.coalesce(_c(x), F.lit("<null>")) for x in (year, month, day, hour)]))
-    return F.when(valid, ts).otherwise(bad if fail else F.lit(None))
+    return F.coalesce(ts, bad.cast("timestamp_ntz"))
 
 
 def clock_minute(year, month, day, hour, minute) -> Column:
     """The clock minute of five date-part texts as `timestamp_ntz`, null if impossible."""
-    y, m, d, h, mi = (parse_uint(x).cast("int") for x in (year, month, day, hour, minute))
-    ts = F.make_timestamp_ntz(y, m, d, h, mi, F.lit(0))
-    return F.when(valid_clock_minute(year, month, day, hour, minute), ts)
+    return _clock([year, month, day, hour, minute])
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -73,7 +73,8 @@ def latest_cells(cells: DataFrame) -> DataFrame:
         "row_key", "family", "qualifier", "c.version", "c.value")
 
 
-def from_cells(cells: DataFrame, fields: tuple[str, ...] = WIDE_FIELDS) -> DataFrame:
+def from_cells(cells: DataFrame, fields: tuple[str, ...] = WIDE_FIELDS,
+               with_version: bool = True) -> DataFrame:
     """Gather cells into one wide reading per row key, newest versions only.
 
     One aggregation per row key does both the latest-version pick and the
@@ -82,13 +83,25 @@ def from_cells(cells: DataFrame, fields: tuple[str, ...] = WIDE_FIELDS) -> DataF
     nothing, a field whose cell is absent stays null, and a cell under an
     unexpected family (a site cell under `data`) is not seen.
     `version_ms` is the greatest version among the row's cells.
+
+    Without `with_version`, only the cells of the requested fields are read
+    (the family and qualifier test reaches the Parquet scan) and row keys
+    with none of them give no row.
     """
+    if not with_version:
+        wanted = F.lit(False)
+        for name in fields:
+            wanted = wanted | ((F.col("family") == FAMILY_OF[name]) & (F.col("qualifier") == name))
+        cells = cells.where(wanted)
     aggs = []
     for name in fields:
         match = (F.col("family") == FAMILY_OF[name]) & (F.col("qualifier") == name)
         aggs.append(F.max(F.when(match, F.struct("version", "value"))).alias(name))
-    wide = cells.groupBy("row_key").agg(*aggs, F.max("version").alias("version_ms"))
-    return wide.select("row_key", *[F.col(f"{n}.value").alias(n) for n in fields], "version_ms")
+    if with_version:
+        aggs.append(F.max("version").alias("version_ms"))
+    wide = cells.groupBy("row_key").agg(*aggs)
+    out = ["row_key", *[F.col(f"{n}.value").alias(n) for n in fields]]
+    return wide.select(*out, *(["version_ms"] if with_version else []))
 
 
 def with_measure(df: DataFrame, col: str = "value") -> DataFrame:

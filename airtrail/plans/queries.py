@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrail.operators.filters import accepted, filter_sites_from
+from airtrail.operators.graph import connected_components, neighbour_links
 from airtrail.operators.reshape import from_cells
+from airtrail.operators.series import hourly_mean
+from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
 from airtrail.plans import hourly as H
+from airtrail.plans import imports as I
+from airtrail.plans import line_audit as L
+from airtrail.plans import store_audit as A
 from airtrail.plans import summaries as S
 from airtrail.plans.tables import load
-from airtrail.schema import CARBON_MONOXIDE, CORE_SITES, OZONE
+from airtrail.schema import CARBON_MONOXIDE, CORE_SITES, OZONE, POLLUTANT_IDS, UNFLAGGED
+
+# Fields the hourly jobs read from the cell store.
+HOURLY_FIELDS = ("year", "month", "day", "hour", "region", "site", "param_id", "param_name",
+                 "value", "flag", "cams")
 
 
 # ---------------------------------------------------------------- store side
@@ -31,20 +42,155 @@ def export_store_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_readings(spark, data_dir)
 
 
+def hourly_store_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide store readings restricted to the fields the hourly jobs use; only
+    those cells are read from the store."""
+    return from_cells(load(spark, data_dir, "store_cells"), HOURLY_FIELDS, with_version=False)
+
+
 def hourly_ozone_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of unflagged ozone readings per core site and clock hour."""
-    return H.hourly_report(store_readings(spark, data_dir), OZONE, CORE_SITES)
+    return H.hourly_report(hourly_store_readings(spark, data_dir), OZONE, CORE_SITES)
 
 
 def carbon_monoxide_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job with the carbon monoxide parameter filter."""
-    return H.hourly_report(store_readings(spark, data_dir), CARBON_MONOXIDE, CORE_SITES)
+    return H.hourly_report(hourly_store_readings(spark, data_dir), CARBON_MONOXIDE, CORE_SITES)
 
 
 def rolling_ozone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward nine-hour rolling mean of hourly ozone per core site, NA when
     a window is incomplete."""
-    return H.rolling_report(store_readings(spark, data_dir))
+    return H.rolling_report(hourly_store_readings(spark, data_dir))
+
+
+def hourly_means_all_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean and count of unflagged readings for every site and parameter."""
+    r = hourly_store_readings(spark, data_dir).where(
+        F.col("param_id").isNotNull() & F.col("site").isNotNull()
+        & (F.col("flag").isNull() | (F.col("flag") == UNFLAGGED)))
+    used = H.with_measure(H.with_hour(r))
+    return hourly_mean(used, ("site", "param_id"), with_count=True)
+
+
+def region_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean of unflagged ozone per region text, pooling its sites."""
+    r = H.accepted_readings(hourly_store_readings(spark, data_dir), OZONE, sites=None).where(
+        F.col("region").isNotNull())
+    return r.groupBy("region", "hour_ts").agg(
+        F.avg("value").alias("mean"), F.count_distinct("site").alias("n_sites"),
+        F.count(F.lit(1)).alias("n_readings"))
+
+
+def network_hourly_means(spark: SparkSession, data_dir: str, network: str = "near_road") -> DataFrame:
+    """Hourly ozone means for the sites of one network, from the sites table."""
+    members = load(spark, data_dir, "sites").where(F.array_contains("networks", network))
+    r = accepted(hourly_store_readings(spark, data_dir), OZONE, UNFLAGGED, sites=None)
+    r = filter_sites_from(r, members)
+    return hourly_mean(H.with_measure(H.with_hour(r)))
+
+
+def wide_hourly_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per site and hour with the main pollutants' means as columns.
+
+    A single aggregation of the used readings: each column averages only
+    its parameter's values, so no pivot or join of hourly tables is needed.
+    """
+    r = hourly_store_readings(spark, data_dir).where(
+        F.col("param_id").isNotNull() & F.col("site").isNotNull()
+        & (F.col("flag").isNull() | (F.col("flag") == UNFLAGGED)))
+    used = H.with_measure(H.with_hour(r))
+    cols = [F.avg(F.when(F.col("param_id") == pid, F.col("value"))).alias(name)
+            for name, pid in POLLUTANT_IDS.items()]
+    return used.groupBy("site", "hour_ts").agg(*cols)
+
+
+def ozone_nitrogen_dioxide_correlation(spark: SparkSession, data_dir: str,
+                                       min_common: int = 24) -> DataFrame:
+    """Correlation of hourly ozone and nitrogen dioxide at sites measuring both."""
+    w = wide_hourly_pollutants(spark, data_dir)
+    both = F.col("o3").isNotNull() & F.col("no2").isNotNull()
+    x, y = F.when(both, F.col("o3")), F.when(both, F.col("no2"))
+    g = w.groupBy("site").agg(F.count_if(both).alias("n_common"), F.corr(x, y).alias("r"),
+                              F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"))
+    return g.where(F.col("n_common") >= min_common).select(
+        "site", "n_common", F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("r")).alias("r"))
+
+
+def inter_site_correlation(spark: SparkSession, data_dir: str, min_common: int = 48) -> DataFrame:
+    """Pearson correlation of hourly ozone for each pair of core sites."""
+    return pairwise_correlation(hourly_ozone_means(spark, data_dir), "site", CORE_SITES,
+                                min_common=min_common)
+
+
+def sigma_clipped_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly ozone means after iterative 3-sigma clipping within each hour."""
+    acc = H.accepted_readings(hourly_store_readings(spark, data_dir))
+    return sigma_clipped_means(acc, ["site", "hour_ts"], "value", 3.0, 3)
+
+
+def site_metadata_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly ozone means with site name, region, county and location."""
+    sites = load(spark, data_dir, "sites").select(
+        "site", "site_name", "region", "county", "latitude", "longitude")
+    return hourly_ozone_means(spark, data_dir).join(sites, "site", "left")
+
+
+def regional_rollup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly ozone means by county, by region and overall, as grouping sets."""
+    sites = load(spark, data_dir, "sites").select("site", "region", "county")
+    j = hourly_ozone_means(spark, data_dir).join(sites, "site").withColumn(
+        "year", F.year("hour_ts"))
+    g = j.groupingSets([["year", "region", "county"], ["year", "region"], ["year"]],
+                       "year", "region", "county").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.count_distinct("site").alias("n_sites"),
+        F.avg("mean").alias("mean"), F.grouping_id().alias("gid"))
+    level = F.when(F.col("gid") == 0, "county").when(F.col("gid") == 1, "region").otherwise("all")
+    return g.select("year", level.alias("level"), "region", "county", "n_hours", "n_sites", "mean")
+
+
+def connected_site_groups(spark: SparkSession, data_dir: str, max_km: float = 15.0) -> DataFrame:
+    """Clusters of sites linked by great-circle distances of at most `max_km`."""
+    sites = load(spark, data_dir, "sites").select("site", "latitude", "longitude")
+    links = neighbour_links(sites, max_km)
+    comp = connected_components(sites, links)
+    from pyspark.sql import Window
+    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
+    return comp.select("site", F.col("component").alias("group_site"),
+                       size.alias("group_size"))
+
+
+def neighbor_site_gap_fill(spark: SparkSession, data_dir: str, max_km: float = 15.0) -> DataFrame:
+    """Missing hours of each core site filled from neighbours' same-hour means."""
+    hourly = hourly_ozone_means(spark, data_dir)
+    sites = load(spark, data_dir, "sites").select("site", "latitude", "longitude")
+    links = neighbour_links(sites, max_km).select(F.col("a").alias("site"), F.col("b").alias("nb"))
+    holes = S.missing_hours(hourly).join(sites.select("site"), "site", "left_semi")
+    nb_means = hourly.select(F.col("site").alias("nb"), "hour_ts", F.col("mean").alias("nb_mean"))
+    filled = holes.join(links, "site").join(nb_means, ["nb", "hour_ts"])
+    return filled.groupBy("site", "hour_ts").agg(
+        F.avg("nb_mean").alias("mean"), F.count(F.lit(1)).alias("n_neighbors"))
+
+
+def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cells written more than once, oldest and newest values."""
+    return A.cell_version_history(load(spark, data_dir, "store_cells"))
+
+
+def sparse_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rows lacking any of the twelve expected cells."""
+    return A.sparse_rows(load(spark, data_dir, "store_cells"))
+
+
+def store_duplicate_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings stored under two or more row keys."""
+    return A.duplicate_imports(store_readings(spark, data_dir))
+
+
+def stratified_reading_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                              seed: int = 42) -> DataFrame:
+    """Reproducible sample of store readings at the same rate for every site."""
+    return A.stratified_sample(store_readings(spark, data_dir), fraction, seed)
 
 
 def eight_hour_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +271,127 @@ def approx_hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ozone_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.trend_fit(monthly_site_summary(spark, data_dir))
+
+
+# ---------------------------------------------------------------- lines side
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "reading_lines")
+
+
+def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that are empty, short or headers, with the reason."""
+    return L.malformed_lines(_lines(spark, data_dir))
+
+
+def unparseable_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose value is not a decimal number."""
+    return L.unparseable_values(_lines(spark, data_dir))
+
+
+def invalid_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose date parts do not form a real clock minute."""
+    return L.invalid_dates(_lines(spark, data_dir))
+
+
+def date_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock hours of a site written in more than one way."""
+    return L.date_spelling_conflicts(_lines(spark, data_dir))
+
+
+def duplicate_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading texts sent on more than one line."""
+    return L.duplicate_readings(_lines(spark, data_dir))
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor minutes reported with different values or flags."""
+    return L.conflicting_readings(_lines(spark, data_dir))
+
+
+def flag_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per parameter and flag code."""
+    return L.flag_code_summary(_lines(spark, data_dir))
+
+
+def unknown_site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site texts matching no known site."""
+    return L.unknown_sites(_lines(spark, data_dir), load(spark, data_dir, "sites"))
+
+
+def site_parameter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period and volume of landed data per site and parameter."""
+    return L.site_parameter_coverage(_lines(spark, data_dir))
+
+
+def monitor_expected_vs_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily data capture per analyzer."""
+    return L.monitor_capture(_lines(spark, data_dir), load(spark, data_dir, "monitors"))
+
+
+def monitor_region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed readings whose region differs from their site's region."""
+    return L.region_mismatch(_lines(spark, data_dir), load(spark, data_dir, "sites"))
+
+
+def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, short and header lines, latest import run."""
+    return L.batch_load_audit(_lines(spark, data_dir), load(spark, data_dir, "import_log"))
+
+
+def late_file_report(spark: SparkSession, data_dir: str, max_delay_hours: float = 48.0) -> DataFrame:
+    """Files landing long after the readings they carry."""
+    return L.late_files(_lines(spark, data_dir), max_delay_hours)
+
+
+def approx_distinct_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct analyzers per region and day."""
+    return L.approx_distinct_monitors(_lines(spark, data_dir))
+
+
+def upsert_readings_by_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings: latest-landed line per monitor, parameter and minute."""
+    return I.current_readings(_lines(spark, data_dir))
+
+
+def latest_reading_per_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last reading each analyzer sent."""
+    return I.latest_per_monitor(_lines(spark, data_dir), load(spark, data_dir, "monitors"))
+
+
+def store_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store readings against landed readings of the same monitor minute."""
+    return I.reconcile_store(A.store_by_natural_key(store_readings(spark, data_dir)),
+                             I.current_readings(_lines(spark, data_dir)))
+
+
+def import_reading_files(spark: SparkSession, data_dir: str, batch_id: str = "b0") -> DataFrame:
+    """Stored readings of one import batch of all landed lines."""
+    return I.keyed_readings(_lines(spark, data_dir), batch_id)
+
+
+def bulk_load_cells(spark: SparkSession, data_dir: str, version: int = 1_356_998_400_000) -> DataFrame:
+    """Twelve versioned cells per importable landed line."""
+    return I.cells_of_lines(_lines(spark, data_dir), version)
+
+
+def resume_import_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of landed files without a finished import run."""
+    return I.resumed_readings(_lines(spark, data_dir), load(spark, data_dir, "import_log"))
+
+
+def line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed lines with twelve or more fields, as raw readings."""
+    from airtrail.sources.lines import split_readings
+    return split_readings(_lines(spark, data_dir))
+
+
+def lines_to_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling ozone report straight from landed lines: every line counts."""
+    return H.rolling_report(line_readings(spark, data_dir))
+
+
+def hourly_mean_from_lines_by_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly ozone mean per analyzer from landed lines."""
+    acc = H.accepted_readings(line_readings(spark, data_dir))
+    return hourly_mean(acc, ("site", "cams"), with_count=True)

@@ -68,18 +68,25 @@ def weekday_weekend_profile(hourly: DataFrame) -> DataFrame:
         F.avg("mean").alias("mean"), F.count(F.lit(1)).alias("n_hours"))
 
 
+# Means are ranked after rounding to this many decimals, so means that are
+# equal in decimal but differ in the last bit (summation order differs with
+# partitioning) share a rank.
+RANK_DECIMALS = 9
+
+
 def site_annual_ranking(hourly: DataFrame) -> DataFrame:
     """Sites ranked within each year by annual mean, highest first (1, 2, 2, 4)."""
     annual = hourly.groupBy(F.year("hour_ts").alias("year"), "site").agg(
         F.avg("mean").alias("mean"), F.count(F.lit(1)).alias("n_hours"))
-    w = Window.partitionBy("year").orderBy(F.col("mean").desc())
+    w = Window.partitionBy("year").orderBy(F.round("mean", RANK_DECIMALS).desc())
     return annual.withColumn("rank", F.rank().over(w))
 
 
 def top_hourly_peaks(hourly: DataFrame, k: int = 10) -> DataFrame:
     """Hourly rows ranked within site and year by mean; rank <= k (ties kept)."""
     ranked = hourly.withColumn("year", F.year("hour_ts")).withColumn(
-        "rank", F.rank().over(Window.partitionBy("site", "year").orderBy(F.col("mean").desc())))
+        "rank", F.rank().over(Window.partitionBy("site", "year").orderBy(
+            F.round("mean", RANK_DECIMALS).desc())))
     return ranked.where(F.col("rank") <= k).select("site", "year", "hour_ts", "mean", "rank")
 
 

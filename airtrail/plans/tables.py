@@ -12,14 +12,31 @@ _SCHEMAS = {
     "import_log": IMPORT_LOG_SCHEMA,
 }
 
+# Tables whose rows carry the parsing work; a scan of them that yields fewer
+# splits than the cluster has cores is spread before parsing.
+_BULK = {"reading_lines", "store_cells"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Large inputs have many files and row groups and are left alone; a table
+    stored in a few big row groups would otherwise parse in a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` of `data_dir`; core tables get their fixed schema."""
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if name in _BULK else df

@@ -8,7 +8,7 @@ ordinary reading at this stage; the acceptance filters drop it later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrail.functions.text import field, fields_of, is_header, n_fields
@@ -58,20 +58,38 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def line_fields(lines: DataFrame) -> DataFrame:
+def with_computed(df: DataFrame, keep: list[str], exprs: dict[str, Column]) -> DataFrame:
+    """Select `keep` plus computed columns, evaluating each expression once.
+
+    The computed columns come out of a one-row `inline` generator.  A later
+    filter on them stays above the generator instead of being pushed below
+    with the expression copied into it, so an expensive expression (a line
+    split, a date parse) is never evaluated twice for one row.
+    """
+    one_row = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(one_row))
+
+
+def line_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add `fields` (the comma split) and `n_fields` to landed lines."""
-    return lines.withColumn("fields", fields_of("line")).withColumn(
-        "n_fields", n_fields("fields").cast("int"))
+    keep = list(lines.columns) if keep is None else list(keep)
+    split = lines.select(*keep, fields_of("line").alias("_fields"))
+    return with_computed(split, keep, {
+        "fields": F.col("_fields"), "n_fields": n_fields("_fields").cast("int")})
 
 
 def split_readings(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Lines with at least twelve fields, as the twelve raw text fields.
 
     `keep` lists the line columns carried along (for example landed_at).
+    The line is split once; the fields are read from the split array.
     """
-    with_fields = line_fields(lines)
-    return with_fields.where(F.col("n_fields") >= N_FIELDS).select(
-        *keep, *[field("fields", i).alias(name) for i, name in enumerate(READING_FIELDS)])
+    keep = list(keep)
+    split = lines.select(*keep, fields_of("line").alias("_fields"))
+    parsed = with_computed(split, keep, {
+        "_n": n_fields("_fields"),
+        **{name: field("_fields", i) for i, name in enumerate(READING_FIELDS)}})
+    return parsed.where(F.col("_n") >= N_FIELDS).drop("_n")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
@@ -95,4 +113,5 @@ def usable_readings(lines: DataFrame, keep=("source_file", "line_no", "landed_at
     """
     readings = split_readings(lines, keep)
     ts = clock_minute("year", "month", "day", "hour", "minute")
-    return readings.withColumn("reading_ts", ts).where(F.col("reading_ts").isNotNull())
+    typed = with_computed(readings, readings.columns, {"reading_ts": ts})
+    return typed.where(F.col("reading_ts").isNotNull())

@@ -18,15 +18,14 @@ from airtrail.operators.series import hourly_mean
 from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
+from airtrail.plans import jobs as J
 from airtrail.plans import line_audit as L
 from airtrail.plans import store_audit as A
 from airtrail.plans import summaries as S
 from airtrail.plans.tables import load
 from airtrail.schema import CARBON_MONOXIDE, CORE_SITES, OZONE, POLLUTANT_IDS, UNFLAGGED
 
-# Fields the hourly jobs read from the cell store.
-HOURLY_FIELDS = ("year", "month", "day", "hour", "region", "site", "param_id", "param_name",
-                 "value", "flag", "cams")
+from airtrail.plans.jobs import HOURLY_FIELDS
 
 
 # ---------------------------------------------------------------- store side
@@ -395,3 +394,28 @@ def hourly_mean_from_lines_by_monitor(spark: SparkSession, data_dir: str) -> Dat
     """Hourly ozone mean per analyzer from landed lines."""
     acc = H.accepted_readings(line_readings(spark, data_dir))
     return hourly_mean(acc, ("site", "cams"), with_count=True)
+
+
+def hourly_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly ozone means written as the kept hourly text and read back."""
+    return J.hourly_text_round_trip(spark, hourly_ozone_means(spark, data_dir))
+
+
+def incremental_rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling report refreshed after the batch of files without a finished run.
+
+    The earlier state is the report of the lines of files with a `done` run;
+    the new batch is every other file.  Only windows touching an hour with a
+    new accepted reading are recomputed.
+    """
+    lines = _lines(spark, data_dir)
+    done = I.done_files(load(spark, data_dir, "import_log"))
+    old = lines.join(done, "source_file", "left_semi")
+    new = lines.join(done, "source_file", "left_anti")
+    from airtrail.sources.lines import split_readings
+    acc_old = H.accepted_readings(split_readings(old))
+    acc_new = H.accepted_readings(split_readings(new))
+    hourly_before = hourly_mean(acc_old)
+    report_before = H.rolling_from_hourly(hourly_before)
+    _, report = J.refresh_report(hourly_before, report_before, acc_old.unionByName(acc_new), acc_new)
+    return report

@@ -433,4 +433,8 @@ ORACLES = {
     "lines_to_rolling_report": LINES_TO_ROLLING_REPORT_SQL,
     "hourly_mean_from_lines_by_monitor": HOURLY_MEAN_FROM_LINES_BY_MONITOR_SQL,
     "resume_import_after_stop": RESUME_IMPORT_AFTER_STOP_SQL,
+    # Reading the kept hourly text back gives exactly the hourly means.
+    "hourly_text_round_trip": HOURLY_OZONE_MEANS_SQL,
+    # A refresh after the new batch equals the report over all lines.
+    "incremental_rolling_refresh": LINES_TO_ROLLING_REPORT_SQL,
 }

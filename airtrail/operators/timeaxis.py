@@ -63,3 +63,26 @@ def from_hour_ordinal(df: DataFrame, ordinal: str = "ordinal", calendar: str = "
 def with_report_label(df: DataFrame, ts: str = "label_ts", out: str = "label") -> DataFrame:
     """Add the printed label `year/month/day-hour:00:00` (unpadded)."""
     return df.withColumn(out, hour_label(ts))
+
+
+def legacy_label(ordinal: str = "noleap_ordinal") -> F.Column:
+    """The label old reports printed for a 365-day hour ordinal, faults included.
+
+    Old reports split the ordinal by truncating division into a day number
+    and an hour (both negative for negative ordinals, so an hour can print as
+    -1), put day numbers below 0 in 2010 (adding 365) and above 365 in 2012
+    (subtracting 365), found the month on a 365-day calendar (month 0 when
+    the day number is 0 or 366), and printed January days shifted back by 31
+    (1 January is day -30).  Only 2010 to 2012 can appear.
+    """
+    o = F.col(ordinal)
+    hour = o % 24
+    d0 = F.expr(f"`{ordinal}` div 24")
+    year = F.when(d0 < 0, 2010).when(d0 > 365, 2012).otherwise(2011)
+    d = F.when(d0 < 0, d0 + 365).when(d0 > 365, d0 - 365).otherwise(d0)
+    in_year = (d >= 1) & (d <= 365)
+    date = F.date_add(F.lit(f"{ORDINAL_BASE_YEAR}-01-01").cast("date"), (d - 1).cast("int"))
+    month = F.when(in_year, F.month(date)).otherwise(0)
+    before = F.dayofyear(F.make_date(F.lit(ORDINAL_BASE_YEAR), F.greatest(month, F.lit(1)), F.lit(1))) - 1
+    day = F.when(month == 0, d).when(month == 1, d - 31).otherwise(d - before)
+    return F.format_string("%d/%d/%d-%d:00:00", year, month, day, hour)

@@ -419,3 +419,19 @@ def incremental_rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     report_before = H.rolling_from_hourly(hourly_before)
     _, report = J.refresh_report(hourly_before, report_before, acc_old.unionByName(acc_new), acc_new)
     return report
+
+
+def legacy_label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling report with the labels old reports printed for each row.
+
+    Each label hour is placed on the 365-day axis of old reports and decoded
+    as they decoded it, so rows can be matched with archived report text;
+    `same` marks rows whose old label equals the true one.
+    """
+    from airtrail.functions.time import noleap_hour_ordinal
+    from airtrail.operators.timeaxis import legacy_label
+    report = rolling_ozone_report(spark, data_dir).withColumn(
+        "noleap_ordinal", noleap_hour_ordinal("label_ts"))
+    return report.select("site", "label_ts", "label", "noleap_ordinal",
+                         legacy_label("noleap_ordinal").alias("legacy_label"),
+                         "n_hours", "mean").withColumn("same", F.col("label") == F.col("legacy_label"))

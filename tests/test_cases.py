@@ -212,3 +212,16 @@ def test_short_lines_are_quarantined_and_header_kept(spark):
     assert q == [(1, 1), (2, 3)]
     assert split_readings(lines).count() == 2
     assert H.hourly_report(split_readings(lines)).count() == 1
+
+
+LEGACY = [(-25, "2010/12/30--1:00:00"), (-1, "2011/0/0--1:00:00"), (23, "2011/0/0-23:00:00"),
+          (24, "2011/1/-30-0:00:00"), (767, "2011/1/0-23:00:00"), (825, "2011/2/3-9:00:00"),
+          (1730, "2011/3/13-2:00:00"), (8783, "2011/12/31-23:00:00"),
+          (10200, "2012/3/1-0:00:00"), (17544, "2012/0/366-0:00:00")]
+
+
+def test_legacy_labels(spark):
+    from airtrail.operators.timeaxis import legacy_label
+    df = spark.createDataFrame([(o,) for o, _ in LEGACY], "noleap_ordinal bigint")
+    got = [(r.noleap_ordinal, r.l) for r in df.select("noleap_ordinal", legacy_label().alias("l")).collect()]
+    assert sorted(got) == sorted(LEGACY)

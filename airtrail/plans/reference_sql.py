@@ -388,6 +388,118 @@ SELECT source_file, line_no, year, month, day, hour, minute, region, param_id, p
 FROM readings
 WHERE source_file NOT IN (SELECT source_file FROM import_log WHERE status = 'done')"""
 
+
+INTER_SITE_CORRELATION_SQL = "WITH" + _hourly() + """
+SELECT a.site AS site_a, b.site AS site_b, count(*) AS n_common,
+       CASE WHEN var_pop(a.mean) > 0 AND var_pop(b.mean) > 0 THEN corr(a.mean, b.mean) END AS r
+FROM hourly a JOIN hourly b ON a.hour_ts = b.hour_ts AND a.site < b.site
+GROUP BY a.site, b.site HAVING count(*) >= 48"""
+
+OZONE_NITROGEN_DIOXIDE_CORRELATION_SQL = "WITH" + _STORE + """,
+used AS (
+  SELECT site, param_id, CAST(value AS DOUBLE) AS v,
+         make_timestamp(CAST(year AS BIGINT), CAST(month AS BIGINT), CAST(day AS BIGINT),
+                        CAST(hour AS BIGINT), 0, 0) AS hour_ts
+  FROM wide WHERE (flag IS NULL OR flag = '""') AND site IS NOT NULL AND param_id IS NOT NULL),
+h AS (SELECT site, hour_ts, avg(v) FILTER (WHERE param_id = '1') AS o3,
+             avg(v) FILTER (WHERE param_id = '3') AS no2 FROM used GROUP BY site, hour_ts),
+b AS (SELECT * FROM h WHERE o3 IS NOT NULL AND no2 IS NOT NULL)
+SELECT site, count(*) AS n_common,
+       CASE WHEN var_pop(o3) > 0 AND var_pop(no2) > 0 THEN corr(o3, no2) END AS r
+FROM b GROUP BY site HAVING count(*) >= 24"""
+
+OZONE_EPISODES_SQL = "WITH" + _hourly() + """,
+high AS (SELECT *, date_diff('hour', TIMESTAMP '2000-01-01', hour_ts)
+                   - row_number() OVER (PARTITION BY site ORDER BY hour_ts) AS run
+         FROM hourly WHERE mean > 75.0)
+SELECT site, min(hour_ts) AS start_ts, max(hour_ts) AS end_ts, count(*) AS n_hours,
+       max(mean) AS peak, min(hour_ts) FILTER (WHERE mean = m) AS peak_ts
+FROM (SELECT *, max(mean) OVER (PARTITION BY site, run) AS m FROM high)
+GROUP BY site, run"""
+
+GAP_FILLED_HOURLY_SERIES_SQL = "WITH" + _hourly() + """,
+g AS (SELECT site, hour_ts, mean, lead(hour_ts) OVER w AS nt, lead(mean) OVER w AS nm
+      FROM hourly WINDOW w AS (PARTITION BY site ORDER BY hour_ts)),
+gaps AS (SELECT *, date_diff('hour', hour_ts, nt) - 1 AS n FROM g
+         WHERE nt > hour_ts + INTERVAL 1 HOUR AND date_diff('hour', hour_ts, nt) - 1 <= 3)
+SELECT site, hour_ts, mean, false AS filled FROM hourly
+UNION ALL
+SELECT site, hour_ts + to_hours(i) AS hour_ts, mean + (nm - mean) * i / (n + 1) AS mean,
+       true AS filled
+FROM gaps, range(1, 4) r(i) WHERE i <= n"""
+
+OZONE_TREND_FIT_SQL = "WITH" + _hourly() + """,
+m AS (SELECT site, (year(hour_ts) - 2011) * 12 + month(hour_ts) - 1 AS x, avg(mean) AS y
+      FROM hourly GROUP BY site, year(hour_ts), month(hour_ts))
+SELECT site, count(*) AS n_months, 12 * regr_slope(y, x) AS slope_per_year,
+       regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM m GROUP BY site HAVING count(*) >= 3"""
+
+OZONE_EXCEEDANCE_DAYS_SQL = ("WITH" + _hourly() + "," + _rolling(8, 0) + """
+SELECT site, day, mda8 FROM (
+  SELECT site, CAST(label_ts AS DATE) AS day, max(mean) AS mda8 FROM rolled
+  GROUP BY site, CAST(label_ts AS DATE))
+WHERE mda8 > 70.0""")
+
+DATE_SPELLING_CONFLICTS_SQL = "WITH" + _LINES + f""",
+v AS (SELECT site, make_timestamp(CAST(year AS BIGINT), CAST(month AS BIGINT),
+             CAST(day AS BIGINT), CAST(hour AS BIGINT), 0, 0) AS hour_ts,
+             concat_ws('-', year, month, day, hour) AS spelling
+      FROM readings WHERE year <> 'year' AND {_valid_minute()})
+SELECT site, hour_ts, count(DISTINCT spelling) AS n_spellings,
+       list_sort(list(DISTINCT spelling)) AS spellings
+FROM v GROUP BY site, hour_ts HAVING count(DISTINCT spelling) >= 2"""
+
+STORE_LINE_RECONCILIATION_SQL = "WITH" + _USABLE + "," + _STORE.lstrip() + f""",
+store_keyed AS (
+  SELECT site, cams, param_id,
+         make_timestamp(CAST(year AS BIGINT), CAST(month AS BIGINT), CAST(day AS BIGINT),
+                        CAST(hour AS BIGINT), CAST(minute AS BIGINT), 0) AS reading_ts,
+         value, flag, version_ms, row_key
+  FROM wide
+  WHERE site IS NOT NULL AND cams IS NOT NULL AND param_id IS NOT NULL
+    AND {_valid_minute()}),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site, cams, param_id, reading_ts
+                                 ORDER BY version_ms DESC, row_key DESC) AS rn FROM store_keyed)
+      WHERE rn = 1),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site, cams, param_id, reading_ts
+                       ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS rn FROM usable)
+      WHERE rn = 1)
+SELECT s.site, s.cams, s.param_id, s.reading_ts, s.value AS store_value, c.value AS line_value,
+       s.flag AS store_flag, c.flag AS line_flag,
+       coalesce(s.value = c.value AND s.flag = c.flag, false) AS same
+FROM s JOIN c USING (site, cams, param_id, reading_ts)"""
+
+_DIST = ("2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2) "
+         "+ cos(radians(a.latitude)) * cos(radians(b.latitude)) "
+         "* pow(sin(radians(b.longitude - a.longitude) / 2), 2))))")
+
+CONNECTED_SITE_GROUPS_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT a.site AS a, b.site AS b FROM sites a JOIN sites b ON a.site <> b.site
+  WHERE {_DIST} <= 15.0),
+reach(site, other) AS (
+  SELECT site, site FROM sites
+  UNION
+  SELECT r.site, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT site, min(other) AS group_site,
+       count(*) AS group_size
+FROM reach GROUP BY site"""
+
+NEIGHBOR_SITE_GAP_FILL_SQL = "WITH" + _hourly() + f""",
+links AS (SELECT a.site AS site, b.site AS nb FROM sites a JOIN sites b ON a.site <> b.site
+          WHERE {_DIST} <= 15.0),
+g AS (SELECT site, hour_ts, lead(hour_ts) OVER (PARTITION BY site ORDER BY hour_ts) AS nt
+      FROM hourly),
+holes AS (SELECT site, hour_ts + to_hours(i) AS hour_ts
+          FROM g, range(1, 100000) r(i)
+          WHERE nt > hour_ts + INTERVAL 1 HOUR AND i < date_diff('hour', hour_ts, nt)
+            AND site IN (SELECT site FROM sites))
+SELECT h.site, h.hour_ts, avg(n.mean) AS mean, count(*) AS n_neighbors
+FROM holes h JOIN links l ON l.site = h.site JOIN hourly n ON n.site = l.nb AND n.hour_ts = h.hour_ts
+GROUP BY h.site, h.hour_ts"""
+
 ORACLES = {
     "export_store_to_wide_table": EXPORT_STORE_TO_WIDE_TABLE_SQL,
     "hourly_ozone_means": HOURLY_OZONE_MEANS_SQL,
@@ -433,6 +545,16 @@ ORACLES = {
     "lines_to_rolling_report": LINES_TO_ROLLING_REPORT_SQL,
     "hourly_mean_from_lines_by_monitor": HOURLY_MEAN_FROM_LINES_BY_MONITOR_SQL,
     "resume_import_after_stop": RESUME_IMPORT_AFTER_STOP_SQL,
+    "inter_site_correlation": INTER_SITE_CORRELATION_SQL,
+    "ozone_nitrogen_dioxide_correlation": OZONE_NITROGEN_DIOXIDE_CORRELATION_SQL,
+    "ozone_episodes": OZONE_EPISODES_SQL,
+    "gap_filled_hourly_series": GAP_FILLED_HOURLY_SERIES_SQL,
+    "ozone_trend_fit": OZONE_TREND_FIT_SQL,
+    "ozone_exceedance_days": OZONE_EXCEEDANCE_DAYS_SQL,
+    "date_spelling_conflicts": DATE_SPELLING_CONFLICTS_SQL,
+    "store_line_reconciliation": STORE_LINE_RECONCILIATION_SQL,
+    "connected_site_groups": CONNECTED_SITE_GROUPS_SQL,
+    "neighbor_site_gap_fill": NEIGHBOR_SITE_GAP_FILL_SQL,
     # Reading the kept hourly text back gives exactly the hourly means.
     "hourly_text_round_trip": HOURLY_OZONE_MEANS_SQL,
     # A refresh after the new batch equals the report over all lines.

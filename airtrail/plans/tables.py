@@ -13,23 +13,26 @@ _SCHEMAS = {
 }
 
 # Tables whose rows carry the parsing work; a scan of them that yields fewer
-# splits than the cluster has cores is spread before parsing.
-_BULK = {"reading_lines", "store_cells"}
+# splits than the cluster has cores is spread before parsing.  Cells are
+# spread by row key, the key of the pivot that follows, so that pivot needs
+# no further shuffle.
+_BULK = {"reading_lines": None, "store_cells": "row_key"}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
 
     Large inputs have many files and row groups and are left alone; a table
     stored in a few big row groups would otherwise parse in a few tasks.
+    With `key`, rows are hash-partitioned by it instead of round-robin.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key else df.repartition(cores)
     return df
 
 
@@ -39,4 +42,4 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    return spread(df) if name in _BULK else df
+    return spread(df, _BULK[name]) if name in _BULK else df

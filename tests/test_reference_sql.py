@@ -17,3 +17,18 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     want = duck_rows(duck(data_dir), ORACLES[name], got.columns)
     have = spark_rows(got)
     assert have == want, diff(have, want)
+
+
+# Queries whose interesting rows only appear with more data.
+LARGER = ["inter_site_correlation", "date_spelling_conflicts", "invalid_date_readings", "unknown_site_readings",
+          "neighbor_site_gap_fill", "ozone_episodes"]
+
+
+@pytest.mark.parametrize("name", LARGER)
+def test_query_matches_reference_sql_at_larger_scale(spark, data_root, name):
+    data_dir = str(data_root / "sf0.1")
+    got = getattr(Q, name)(spark, data_dir)
+    have = spark_rows(got)
+    want = duck_rows(duck(data_dir), ORACLES[name], got.columns)
+    assert have == want, diff(have, want)
+    assert sum(have.values()) > 0

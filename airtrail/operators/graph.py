@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtrail.functions.geo import great_circle_km, unit_vector_km
 from airtrail.schema import EARTH_RADIUS_KM
+from airtrail.sources.store import checkpoint_base
 
 
 def neighbour_links(points: DataFrame, max_km: float, key: str = "site",
@@ -50,6 +51,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, key: str = "site
     are bounded by the graph diameter; each round's labels are checkpointed
     so the plan does not grow.  Labels compare as strings in byte order.
     """
+    checkpoint_base(edges.sparkSession)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
     labels = vertices.select(F.col(key).alias("v")).distinct().withColumn("label", F.col("v"))

@@ -8,6 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtrail.sources.store import checkpoint_base
+
 
 def sigma_clipped_means(values: DataFrame, keys: Sequence[str], value: str = "value",
                         k: float = 3.0, min_n: int = 3) -> DataFrame:
@@ -22,6 +24,7 @@ def sigma_clipped_means(values: DataFrame, keys: Sequence[str], value: str = "va
     leaves the loop, so later rounds touch only a shrinking remainder.  The
     remainder is checkpointed every round to keep the lineage short.
     """
+    checkpoint_base(values.sparkSession)
     keys = list(keys)
     base = values.select(*keys, F.col(value).alias("v"))
     totals = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_total"))

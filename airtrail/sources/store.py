@@ -7,6 +7,7 @@ replace only their own `batch_id` partition so reruns never duplicate rows.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +63,29 @@ def bulk_append(df: DataFrame, table_path: str, keys: list[str], num_files: int,
     )
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the cluster's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and kept intermediate outputs.
 
-    The folder is read from `spark.checkpoint.dir` (or the context's
-    checkpoint directory), which a cluster points at shared storage.  Jobs
-    that keep intermediate outputs or streaming state write there.
+    Read from `spark.checkpoint.dir` (or the context's checkpoint directory),
+    which a cluster points at shared storage; the context is given it so
+    `DataFrame.checkpoint()` writes there.  Only a local-mode session, where
+    this machine is the whole cluster, gets a fresh local folder when
+    nothing is configured; anywhere else a missing setting is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and sc.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="airtrail-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder for job outputs")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the shared checkpoint folder, for jobs that
+    keep intermediate outputs or streaming state."""
+    return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

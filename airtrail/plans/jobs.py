@@ -44,6 +44,20 @@ def rolling_report_job(spark: SparkSession, store_path: str, hourly_dir: str, re
     rolling_stage(spark, hourly_dir, report_dir, width, offset)
 
 
+def export_wide_table(spark: SparkSession, store_path: str, out_path: str, num_files: int) -> None:
+    """Write the cell store as one wide reading per row key (newest cell
+    versions), `num_files` Parquet files sorted by row_key within each."""
+    from airtrail.sources.store import write_sorted
+    wide = from_cells(read_cells(spark, store_path))
+    write_sorted(wide, out_path, ["row_key"], num_files, mode="overwrite")
+
+
+def hourly_job(spark: SparkSession, store_path: str, hourly_dir: str) -> None:
+    """First stage alone: hourly ozone means of the cell store as kept text."""
+    readings = from_cells(read_cells(spark, store_path), HOURLY_FIELDS, with_version=False)
+    write_hourly(H.hourly_report(readings), hourly_dir)
+
+
 def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored readings table with each file seen in its latest batch only.
 

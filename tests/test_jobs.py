@@ -165,3 +165,17 @@ def test_streaming_dedup_passes_each_reading_once(spark):
     out = SJ.first_lines(spark, f"{base}/out")
     assert out.count() == 12
     assert {r.source_file for r in out.collect()} == {"f1"}
+
+
+def test_command_line_jobs(spark):
+    from airtrail.__main__ import main
+    base = _dir()
+    I.cells_of_lines(_lines(spark), 1000).write.parquet(f"{base}/store")
+    main(["export-wide", f"{base}/store", f"{base}/wide", "2"])
+    wide = spark.read.parquet(f"{base}/wide")
+    assert wide.count() == 24 and _sorted_within_files(f"{base}/wide", ["row_key"])
+    main(["hourly", f"{base}/store", f"{base}/hourly"])
+    main(["rolling", f"{base}/hourly", f"{base}/report"])
+    J.rolling_report_job(spark, f"{base}/store", f"{base}/hourly2", f"{base}/report2")
+    assert ([r.value for r in spark.read.text(f"{base}/report").collect()]
+            == [r.value for r in spark.read.text(f"{base}/report2").collect()])

@@ -8,6 +8,8 @@ retried task or a rerun never leaves partial or doubled output behind.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,17 +97,19 @@ def resume_import(spark: SparkSession, lines_path: str, import_log_path: str, ta
     lines = read_lines_table(spark, lines_path)
     log = spark.read.parquet(import_log_path)
     pending = I.pending_lines(lines, log)
-    started = F.localtimestamp()
+    started = datetime.now()
     bulk_append(I.keyed_readings(pending, batch_id), table_path, ["row_key"], num_files)
     if quarantine_path:
         q = quarantined_lines(pending).select("source_file", "line_no", "line").withColumn(
             "batch_id", F.lit(batch_id))
         bulk_append(q, quarantine_path, ["source_file", "line_no"], 1)
+    finished = datetime.now()
     first_id = log.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
     runs = pending.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_loaded")).select(
         (F.lit(first_id) + F.monotonically_increasing_id()).alias("run_id"),
         F.lit(batch_id).alias("batch_id"), "source_file",
-        started.alias("started_at"), F.localtimestamp().alias("finished_at"),
+        F.lit(started).cast("timestamp_ntz").alias("started_at"),
+        F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
         F.lit("done").alias("status"), "lines_loaded")
     runs.write.mode("append").parquet(run_log_path)
 

@@ -385,6 +385,19 @@ def line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_readings(_lines(spark, data_dir))
 
 
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines as twelve raw text fields with their file and line number;
+    lines with fewer than twelve fields are left out, headers kept."""
+    return line_readings(spark, data_dir)
+
+
+def latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell store as a scan sees it: only the newest version of each
+    (row_key, family, qualifier), copies counted once."""
+    from airtrail.operators.reshape import latest_cells as newest
+    return newest(load(spark, data_dir, "store_cells"))
+
+
 def lines_to_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling ozone report straight from landed lines: every line counts."""
     return H.rolling_report(line_readings(spark, data_dir))

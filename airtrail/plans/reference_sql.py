@@ -500,6 +500,16 @@ SELECT h.site, h.hour_ts, avg(n.mean) AS mean, count(*) AS n_neighbors
 FROM holes h JOIN links l ON l.site = h.site JOIN hourly n ON n.site = l.nb AND n.hour_ts = h.hour_ts
 GROUP BY h.site, h.hour_ts"""
 
+
+READ_READINGS_SQL = "WITH" + _LINES + """
+SELECT source_file, line_no, year, month, day, hour, minute, region, param_id, param_name, site,
+       cams, value, flag
+FROM readings"""
+
+LATEST_CELLS_SQL = """
+SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
+FROM (SELECT DISTINCT * FROM store_cells) GROUP BY row_key, family, qualifier"""
+
 ORACLES = {
     "export_store_to_wide_table": EXPORT_STORE_TO_WIDE_TABLE_SQL,
     "hourly_ozone_means": HOURLY_OZONE_MEANS_SQL,
@@ -545,6 +555,8 @@ ORACLES = {
     "lines_to_rolling_report": LINES_TO_ROLLING_REPORT_SQL,
     "hourly_mean_from_lines_by_monitor": HOURLY_MEAN_FROM_LINES_BY_MONITOR_SQL,
     "resume_import_after_stop": RESUME_IMPORT_AFTER_STOP_SQL,
+    "read_readings": READ_READINGS_SQL,
+    "latest_cells": LATEST_CELLS_SQL,
     "inter_site_correlation": INTER_SITE_CORRELATION_SQL,
     "ozone_nitrogen_dioxide_correlation": OZONE_NITROGEN_DIOXIDE_CORRELATION_SQL,
     "ozone_episodes": OZONE_EPISODES_SQL,

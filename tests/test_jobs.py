@@ -109,6 +109,7 @@ def test_resume_imports_only_unfinished_files(spark):
     assert sorted((r.source_file, r.status, r.lines_loaded) for r in runs) == [
         ("f2", "done", 12), ("f3", "done", 12)]
     assert min(r.run_id for r in runs) == 4
+    assert all(r.started_at <= r.finished_at for r in runs)
 
 
 def test_upsert_merge_is_idempotent_and_latest_wins(spark):

@@ -2,7 +2,7 @@
 
 `data_dir` holds the input tables as `<name>.parquet`: landed lines
 (`reading_lines`), the cell store (`store_cells`), the import log and the
-`monitors`, `sites` and `parameters` reference tables.  Each function returns
+`monitors`, `sites` and `parameters` lookup tables.  Each function returns
 a lazy DataFrame; nothing is collected to the driver.
 """
 

@@ -47,6 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("input"), s.add_argument("output"), s.add_argument("--current")
     s.add_argument("--num-files", type=int, default=8)
 
+    s = sub.add_parser("keep-state", help="keep hourly and report tables for later refreshes")
+    s.add_argument("table"), s.add_argument("hourly_out"), s.add_argument("report_out")
+
+    s = sub.add_parser("refresh", help="merge a new batch into kept hourly and report tables")
+    s.add_argument("table"), s.add_argument("batch_id"), s.add_argument("hourly_in")
+    s.add_argument("report_in"), s.add_argument("hourly_out"), s.add_argument("report_out")
+    s.add_argument("--report-text")
+
     s = sub.add_parser("resume", help="import files without a finished run and log the runs")
     s.add_argument("input"), s.add_argument("import_log"), s.add_argument("table")
     s.add_argument("run_log"), s.add_argument("batch_id"), s.add_argument("num_files", type=int)
@@ -78,6 +86,11 @@ def main(argv: list[str] | None = None) -> None:
         J.export_wide_table(spark, a.store, a.output, a.num_files)
     elif a.job == "upsert":
         I.upsert_readings(spark, a.input, a.current, a.output, a.num_files)
+    elif a.job == "keep-state":
+        J.keep_report_state(spark, a.table, a.hourly_out, a.report_out)
+    elif a.job == "refresh":
+        J.refresh_outputs(spark, a.table, a.batch_id, a.hourly_in, a.report_in, a.hourly_out,
+                          a.report_out, a.report_text)
     elif a.job == "resume":
         J.resume_import(spark, a.input, a.import_log, a.table, a.run_log, a.batch_id, a.num_files,
                         a.quarantine)

@@ -150,3 +150,32 @@ def refresh_report(hourly_before: DataFrame, report_before: DataFrame,
     fresh = with_report_label(fresh).select("site", "label_ts", "label", "n_hours", "mean")
     kept = report_before.join(labels, ["site", "label_ts"], "left_anti")
     return hourly, kept.unionByName(fresh)
+
+
+def keep_report_state(spark: SparkSession, table_path: str, hourly_out: str, report_out: str) -> None:
+    """Compute and keep the hourly and report tables (Parquet, with counts) of
+    the stored readings, as the starting state for later refreshes."""
+    hourly = H.hourly_report(stored_readings(spark, table_path))
+    hourly.write.mode("overwrite").parquet(hourly_out)
+    H.rolling_from_hourly(spark.read.parquet(hourly_out)).write.mode("overwrite").parquet(report_out)
+
+
+def refresh_outputs(spark: SparkSession, table_path: str, new_batch_id: str, hourly_in: str,
+                    report_in: str, hourly_out: str, report_out: str,
+                    report_text: str | None = None) -> None:
+    """Merge a newly imported batch into kept hourly and report tables.
+
+    Only hours with an accepted reading in `new_batch_id` and the labels
+    whose window holds them are recomputed; every other kept row is copied
+    unchanged into the new outputs.  The batch must hold files not imported
+    before (a re-imported file also changes hours of its earlier batch).
+    """
+    readings = stored_readings(spark, table_path)
+    acc_all = H.accepted_readings(readings)
+    acc_new = H.accepted_readings(readings.where(F.col("batch_id") == new_batch_id))
+    hourly, report = refresh_report(spark.read.parquet(hourly_in), spark.read.parquet(report_in),
+                                    acc_all, acc_new)
+    hourly.write.mode("overwrite").parquet(hourly_out)
+    report.write.mode("overwrite").parquet(report_out)
+    if report_text:
+        write_report(spark.read.parquet(report_out), report_text)

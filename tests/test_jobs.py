@@ -180,3 +180,26 @@ def test_command_line_jobs(spark):
     J.rolling_report_job(spark, f"{base}/store", f"{base}/hourly2", f"{base}/report2")
     assert ([r.value for r in spark.read.text(f"{base}/report").collect()]
             == [r.value for r in spark.read.text(f"{base}/report2").collect()])
+
+
+def test_refresh_equals_full_recompute(spark):
+    base = _dir()
+    first = _lines(spark, n_hours=30, files=("f1",))
+    second = _lines(spark, n_hours=30, files=("f2", "f3")).withColumn(
+        "line", F.regexp_replace("line", "^2011,2,3,", "2011,2,4,"))
+    first.write.parquet(f"{base}/l1")
+    second.write.parquet(f"{base}/l2")
+    I.import_reading_files(spark, f"{base}/l1", f"{base}/t", "b1", 2)
+    J.keep_report_state(spark, f"{base}/t", f"{base}/h1", f"{base}/r1")
+    I.import_reading_files(spark, f"{base}/l2", f"{base}/t", "b2", 2)
+    J.refresh_outputs(spark, f"{base}/t", "b2", f"{base}/h1", f"{base}/r1", f"{base}/h2",
+                      f"{base}/r2", f"{base}/r2text")
+    full = H.rolling_from_hourly(H.hourly_report(J.stored_readings(spark, f"{base}/t")))
+    got = {(r.site, r.label_ts): (r.n_hours, r.mean) for r in spark.read.parquet(f"{base}/r2").collect()}
+    want = {(r.site, r.label_ts): (r.n_hours, r.mean) for r in full.collect()}
+    assert got.keys() == want.keys()
+    for k, (n, m) in want.items():
+        assert got[k][0] == n and (got[k][1] is None) == (m is None)
+        if m is not None:
+            assert abs(got[k][1] - m) < 1e-9
+    assert spark.read.text(f"{base}/r2text").count() == len(want)

@@ -133,6 +133,17 @@ def latest_per_monitor(current_lines: DataFrame, monitors: DataFrame) -> DataFra
         F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
 
 
+def current_for_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Current readings restricted to the natural keys in `keys`.
+
+    Lines are semi-joined to the keys before the winner aggregation, so only
+    matching lines are aggregated, on the partitioning the join produced.
+    """
+    natural = ["site", "cams", "param_id", "reading_ts"]
+    u = usable_readings(lines).select(*CURRENT_COLUMNS)
+    return _winners(u.join(keys.select(*natural).distinct(), natural, "left_semi"))
+
+
 def reconcile_store(store_keyed: DataFrame, current: DataFrame) -> DataFrame:
     """Store readings against current landed readings of the same monitor minute."""
     s = store_keyed.select("site", "cams", "param_id", "reading_ts",

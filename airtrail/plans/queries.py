@@ -360,8 +360,8 @@ def latest_reading_per_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store readings against landed readings of the same monitor minute."""
-    return I.reconcile_store(A.store_by_natural_key(store_readings(spark, data_dir)),
-                             I.current_readings(_lines(spark, data_dir)))
+    store = A.store_by_natural_key(store_readings(spark, data_dir))
+    return I.reconcile_store(store, I.current_for_keys(_lines(spark, data_dir), store))
 
 
 def import_reading_files(spark: SparkSession, data_dir: str, batch_id: str = "b0") -> DataFrame:

@@ -20,7 +20,8 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
 
 
 # Queries whose interesting rows only appear with more data.
-LARGER = ["inter_site_correlation", "date_spelling_conflicts", "invalid_date_readings", "unknown_site_readings",
+LARGER = ["rolling_ozone_report", "lines_to_rolling_report", "upsert_readings_by_natural_key",
+          "inter_site_correlation", "date_spelling_conflicts", "invalid_date_readings", "unknown_site_readings",
           "neighbor_site_gap_fill", "ozone_episodes"]
 
 

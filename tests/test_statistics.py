@@ -145,3 +145,19 @@ def test_stratified_sample_is_reproducible_and_proportional(spark):
         bound = 4 * math.sqrt(n * 0.1 * 0.9) + 1
         assert abs(counts.get(site, 0) - n * 0.1) <= bound
     assert sorted(stratified_sample(wide, 0.1, seed=2).collect()) != sorted(a.collect())
+
+
+def test_sigma_clipped_hourly_means_on_store(spark, sf001):
+    from airtrail.plans import queries as Q
+    from airtrail.plans.reference_sql import _hourly
+    from tests.frames import duck
+    sql = "WITH" + _hourly() + "\nSELECT site, hour_ts, v FROM acc"
+    groups = {}
+    for site, hour, v in duck(sf001).execute(sql).fetchall():
+        groups.setdefault((site, hour), []).append(v)
+    got = {(r.site, r.hour_ts): r for r in Q.sigma_clipped_hourly_means(spark, sf001).collect()}
+    assert got.keys() == groups.keys()
+    for k, vals in groups.items():
+        m, kept, removed, rounds = _clip(vals)
+        assert (got[k].n_kept, got[k].n_removed, got[k].rounds) == (kept, removed, rounds)
+        assert got[k].mean == pytest.approx(m)

@@ -6,6 +6,7 @@ from airtrail.sources.lines import (
     non_header_readings,
     quarantined_lines,
     read_lines_table,
+    read_readings,
     read_text_lines,
     split_readings,
     usable_readings,
@@ -20,7 +21,7 @@ from airtrail.sources.store import (
 from airtrail.sources.text_io import read_hourly, write_hourly, write_report
 
 __all__ = [
-    "line_fields", "non_header_readings", "quarantined_lines", "read_lines_table", "read_text_lines",
+    "line_fields", "non_header_readings", "quarantined_lines", "read_lines_table", "read_readings", "read_text_lines",
     "split_readings", "usable_readings", "bulk_append", "read_cells", "read_table",
     "scratch_path", "write_sorted", "read_hourly", "write_hourly", "write_report",
 ]

@@ -28,10 +28,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     across tasks.  Line numbers are exact without a pass over whole files in
     one task: each split counts its lines, a small aggregate gives every split
     the number of lines before it in its file, and each line adds its position
-    within its split.  `landed_at` is the file's modification time.
+    within its split.  `landed_at` is the file's modification time.  Only a
+    newline ends a line, so a Windows carriage return stays in the text.
     """
     raw = (
-        spark.read.text(path)
+        spark.read.option("lineSep", "\n").text(path)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("source_file"),
@@ -115,3 +116,21 @@ def usable_readings(lines: DataFrame, keep=("source_file", "line_no", "landed_at
     ts = clock_minute("year", "month", "day", "hour", "minute")
     typed = with_computed(readings, readings.columns, {"reading_ts": ts})
     return typed.where(F.col("reading_ts").isNotNull())
+
+
+def read_readings(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Landed text files as readings: file, line number and twelve raw fields.
+
+    Lines are split on every comma with no quoting rules; quotes, blanks and
+    trailing empty fields stay, and fields after the twelfth are dropped.  A
+    header line is an ordinary reading.  By default a line with fewer than
+    twelve fields is left out (see `quarantined_lines`); with `strict` it
+    fails the job instead.
+    """
+    lines = read_text_lines(spark, path)
+    if strict:
+        short = F.size(fields_of("line")) < N_FIELDS
+        lines = lines.withColumn("line", F.when(short, F.raise_error(
+            F.concat(F.lit("short reading line: "), F.col("source_file"), F.lit(":"),
+                     F.col("line_no").cast("string")))).otherwise(F.col("line")))
+    return split_readings(lines, keep=("source_file", "line_no", "landed_at"))

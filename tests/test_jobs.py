@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from airtrail.plans import hourly as H
@@ -203,3 +204,21 @@ def test_refresh_equals_full_recompute(spark):
         if m is not None:
             assert abs(got[k][1] - m) < 1e-9
     assert spark.read.text(f"{base}/r2text").count() == len(want)
+
+
+def test_read_readings_from_text(spark):
+    from pyspark.errors import PySparkException
+
+    from airtrail.sources.lines import read_readings
+    base = _dir()
+    os.makedirs(f"{base}/landing")
+    text = ['2011,2,3,9,0,12,1,"o3",8,8,10.0,""\r', 'year,month,day,hour,minute,region,param_id,'
+            'param_name,site,cams,value,flag', '2011,2,3,9,5,12,1,"o3",8,8,,"",note, with comma', "",
+            "2011,2,3"]
+    with open(f"{base}/landing/a.csv", "w", newline="") as fh:
+        fh.write("\n".join(text) + "\n")
+    got = sorted(read_readings(spark, f"{base}/landing").collect(), key=lambda r: r.line_no)
+    assert [r.line_no for r in got] == [1, 2, 3]
+    assert got[0].flag == '""\r' and got[1].year == "year" and got[2].value == ""
+    with pytest.raises(PySparkException):
+        read_readings(spark, f"{base}/landing", strict=True).collect()

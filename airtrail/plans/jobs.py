@@ -22,9 +22,8 @@ from airtrail.sources.lines import quarantined_lines, read_lines_table
 from airtrail.sources.store import bulk_append, read_cells, scratch_path
 from airtrail.sources.text_io import read_hourly, write_hourly, write_report
 
-# Fields of a store reading the hourly job reads.
-HOURLY_FIELDS = ("year", "month", "day", "hour", "region", "site", "param_id", "param_name",
-                 "value", "flag", "cams")
+# Fields of a store reading the ozone hourly job reads.
+HOURLY_FIELDS = ("year", "month", "day", "hour", "site", "param_name", "value", "flag")
 
 
 def rolling_stage(spark: SparkSession, hourly_dir: str, report_dir: str,

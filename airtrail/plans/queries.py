@@ -27,6 +27,9 @@ from airtrail.schema import CARBON_MONOXIDE, CORE_SITES, OZONE, POLLUTANT_IDS, U
 
 from airtrail.plans.jobs import HOURLY_FIELDS
 
+# Fields the jobs that pool sites or parameters read from the cell store.
+POOLED_FIELDS = (*HOURLY_FIELDS, "region", "param_id")
+
 
 # ---------------------------------------------------------------- store side
 
@@ -41,10 +44,11 @@ def export_store_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_readings(spark, data_dir)
 
 
-def hourly_store_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide store readings restricted to the fields the hourly jobs use; only
-    those cells are read from the store."""
-    return from_cells(load(spark, data_dir, "store_cells"), HOURLY_FIELDS, with_version=False)
+def hourly_store_readings(spark: SparkSession, data_dir: str,
+                          fields: tuple[str, ...] = HOURLY_FIELDS) -> DataFrame:
+    """Wide store readings restricted to `fields`; only those cells are read
+    from the store and shuffled."""
+    return from_cells(load(spark, data_dir, "store_cells"), fields, with_version=False)
 
 
 def hourly_ozone_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def rolling_ozone_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_means_all_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean and count of unflagged readings for every site and parameter."""
-    r = hourly_store_readings(spark, data_dir).where(
+    r = hourly_store_readings(spark, data_dir, POOLED_FIELDS).where(
         F.col("param_id").isNotNull() & F.col("site").isNotNull()
         & (F.col("flag").isNull() | (F.col("flag") == UNFLAGGED)))
     used = H.with_measure(H.with_hour(r))
@@ -74,8 +78,8 @@ def hourly_means_all_parameters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def region_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean of unflagged ozone per region text, pooling its sites."""
-    r = H.accepted_readings(hourly_store_readings(spark, data_dir), OZONE, sites=None).where(
-        F.col("region").isNotNull())
+    readings = hourly_store_readings(spark, data_dir, POOLED_FIELDS)
+    r = H.accepted_readings(readings, OZONE, sites=None).where(F.col("region").isNotNull())
     return r.groupBy("region", "hour_ts").agg(
         F.avg("value").alias("mean"), F.count_distinct("site").alias("n_sites"),
         F.count(F.lit(1)).alias("n_readings"))
@@ -95,7 +99,7 @@ def wide_hourly_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
     A single aggregation of the used readings: each column averages only
     its parameter's values, so no pivot or join of hourly tables is needed.
     """
-    r = hourly_store_readings(spark, data_dir).where(
+    r = hourly_store_readings(spark, data_dir, POOLED_FIELDS).where(
         F.col("param_id").isNotNull() & F.col("site").isNotNull()
         & (F.col("flag").isNull() | (F.col("flag") == UNFLAGGED)))
     used = H.with_measure(H.with_hour(r))

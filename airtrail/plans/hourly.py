@@ -67,3 +67,24 @@ def daily_max_eight_hour(eight_hour: DataFrame) -> DataFrame:
         F.count("mean").alias("n_valid"),
         F.count(F.lit(1)).alias("n_windows"),
     )
+
+
+def legacy_rolling_report(hourly: DataFrame, width: int = 9, offset: int = 1) -> DataFrame:
+    """The rolling report on the 365-day hour axis of older reports.
+
+    Hours are placed on the 365-day ordinal, so 29 February and 1 March share
+    ordinals and their hourly means feed the same windows: a window holding
+    both has more than nine rows and prints NA, as older reports did.  Labels
+    are decoded the way those reports decoded them (`legacy_label`).
+    Returns site, label_ordinal, legacy_label, n_hours and mean.
+    """
+    from airtrail.functions.time import noleap_hour_ordinal
+    from airtrail.operators.timeaxis import legacy_label
+    shifts = F.explode(F.sequence(F.lit(offset), F.lit(offset + width - 1))).alias("k")
+    fed = hourly.select("site", noleap_hour_ordinal("hour_ts").alias("o"), "mean", shifts).select(
+        "site", (F.col("o") - F.col("k")).alias("label_ordinal"), "mean")
+    agg = fed.groupBy("site", "label_ordinal").agg(
+        F.count("mean").alias("n_hours"), F.sum("mean").alias("total"))
+    return agg.select(
+        "site", "label_ordinal", legacy_label("label_ordinal").alias("legacy_label"), "n_hours",
+        F.when(F.col("n_hours") == width, F.col("total") / F.lit(float(width))).alias("mean"))

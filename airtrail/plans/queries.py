@@ -452,3 +452,9 @@ def legacy_label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("site", "label_ts", "label", "noleap_ordinal",
                          legacy_label("noleap_ordinal").alias("legacy_label"),
                          "n_hours", "mean").withColumn("same", F.col("label") == F.col("legacy_label"))
+
+
+def legacy_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine-hour ozone report as older reports computed it, on the 365-day
+    hour axis, to reconcile archived report numbers with current ones."""
+    return H.legacy_rolling_report(hourly_ozone_means(spark, data_dir))

@@ -225,3 +225,26 @@ def test_legacy_labels(spark):
     df = spark.createDataFrame([(o,) for o, _ in LEGACY], "noleap_ordinal bigint")
     got = [(r.noleap_ordinal, r.l) for r in df.select("noleap_ordinal", legacy_label().alias("l")).collect()]
     assert sorted(got) == sorted(LEGACY)
+
+
+
+def test_legacy_rolling_report_pools_leap_day(spark):
+    start = dt.datetime(2012, 2, 28, 12)
+    hours = [start + dt.timedelta(hours=i) for i in range(48)]
+    means = [float(i % 13) for i in range(48)]
+    df = spark.createDataFrame([("8", h, m) for h, m in zip(hours, means)], HOURLY_SCHEMA)
+    got = {r.label_ordinal: (r.n_hours, r.mean) for r in H.legacy_rolling_report(df).collect()}
+
+    def ordinal(h):
+        before = (dt.date(2011, h.month, 1) - dt.date(2011, 1, 1)).days
+        return ((h.year - 2011) * 365 + before + h.day) * 24 + h.hour
+    want = {}
+    for h, m in zip(hours, means):
+        for k in range(1, 10):
+            n, s = want.get(ordinal(h) - k, (0, 0.0))
+            want[ordinal(h) - k] = (n + 1, s + m)
+    assert got.keys() == want.keys()
+    for o, (n, s) in want.items():
+        assert got[o][0] == n
+        assert got[o][1] == (pytest.approx(s / 9) if n == 9 else None)
+    assert any(n > 9 for n, _ in got.values())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airtrail.operators.filters import accepted, filter_sites_from
 from airtrail.operators.graph import connected_components, neighbour_links
-from airtrail.operators.reshape import from_cells
+from airtrail.operators.reshape import from_cells, with_measure
 from airtrail.operators.series import hourly_mean
 from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
 from airtrail.plans import hourly as H
@@ -21,12 +21,12 @@ from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
 from airtrail.plans import line_audit as L
 from airtrail.plans import store_audit as A
+from airtrail.operators.timeaxis import with_hour
 from airtrail.plans import summaries as S
+from airtrail.plans.jobs import HOURLY_FIELDS
 from airtrail.plans.tables import load
 from airtrail.schema import CARBON_MONOXIDE, CORE_SITES, OZONE, POLLUTANT_IDS, UNFLAGGED
 
-from airtrail.plans.jobs import HOURLY_FIELDS
-
 # Fields the jobs that pool sites or parameters read from the cell store.
 POOLED_FIELDS = (*HOURLY_FIELDS, "region", "param_id")
 
@@ -67,13 +67,18 @@ def rolling_ozone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.rolling_report(hourly_store_readings(spark, data_dir))
 
 
-def hourly_means_all_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly mean and count of unflagged readings for every site and parameter."""
+def used_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unflagged store readings of every site and parameter, with typed hour
+    and value; an impossible date or unreadable value of a used reading fails."""
     r = hourly_store_readings(spark, data_dir, POOLED_FIELDS).where(
         F.col("param_id").isNotNull() & F.col("site").isNotNull()
         & (F.col("flag").isNull() | (F.col("flag") == UNFLAGGED)))
-    used = H.with_measure(H.with_hour(r))
-    return hourly_mean(used, ("site", "param_id"), with_count=True)
+    return with_measure(with_hour(r))
+
+
+def hourly_means_all_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean and count of unflagged readings for every site and parameter."""
+    return hourly_mean(used_readings(spark, data_dir), ("site", "param_id"), with_count=True)
 
 
 def region_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def network_hourly_means(spark: SparkSession, data_dir: str, network: str = "nea
     members = load(spark, data_dir, "sites").where(F.array_contains("networks", network))
     r = accepted(hourly_store_readings(spark, data_dir), OZONE, UNFLAGGED, sites=None)
     r = filter_sites_from(r, members)
-    return hourly_mean(H.with_measure(H.with_hour(r)))
+    return hourly_mean(with_measure(with_hour(r)))
 
 
 def wide_hourly_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +104,7 @@ def wide_hourly_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
     A single aggregation of the used readings: each column averages only
     its parameter's values, so no pivot or join of hourly tables is needed.
     """
-    r = hourly_store_readings(spark, data_dir, POOLED_FIELDS).where(
-        F.col("param_id").isNotNull() & F.col("site").isNotNull()
-        & (F.col("flag").isNull() | (F.col("flag") == UNFLAGGED)))
-    used = H.with_measure(H.with_hour(r))
+    used = used_readings(spark, data_dir)
     cols = [F.avg(F.when(F.col("param_id") == pid, F.col("value"))).alias(name)
             for name, pid in POLLUTANT_IDS.items()]
     return used.groupBy("site", "hour_ts").agg(*cols)

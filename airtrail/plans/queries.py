@@ -90,7 +90,8 @@ def region_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"))
 
 
-def network_hourly_means(spark: SparkSession, data_dir: str, network: str = "near_road") -> DataFrame:
+def network_hourly_means(spark: SparkSession, data_dir: str,
+                         network: str = "near_road") -> DataFrame:
     """Hourly ozone means for the sites of one network, from the sites table."""
     members = load(spark, data_dir, "sites").where(F.array_contains("networks", network))
     r = accepted(hourly_store_readings(spark, data_dir), OZONE, UNFLAGGED, sites=None)
@@ -159,10 +160,9 @@ def connected_site_groups(spark: SparkSession, data_dir: str, max_km: float = 15
     sites = load(spark, data_dir, "sites").select("site", "latitude", "longitude")
     links = neighbour_links(sites, max_km)
     comp = connected_components(sites, links)
-    from pyspark.sql import Window
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comp.select("site", F.col("component").alias("group_site"),
-                       size.alias("group_size"))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(
+        "site", F.col("component").alias("group_site"), "group_size")
 
 
 def neighbor_site_gap_fill(spark: SparkSession, data_dir: str, max_km: float = 15.0) -> DataFrame:
@@ -219,62 +219,77 @@ def ozone_exceedance_days(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def daily_max_hourly_ozone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest hourly ozone mean per core site and day, with the earliest hour reaching it."""
     return S.daily_max_hourly(hourly_ozone_means(spark, data_dir))
 
 
 def daily_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean ozone per core site, each hour weighing the same."""
     return S.daily_site_means(hourly_ozone_means(spark, data_dir))
 
 
 def monthly_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours covered, mean, lowest and highest hourly ozone per core site and month."""
     return S.monthly_site_summary(hourly_ozone_means(spark, data_dir))
 
 
 def diurnal_ozone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average hourly ozone by hour of day per core site over the whole record."""
     return S.diurnal_profile(hourly_ozone_means(spark, data_dir))
 
 
 def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average hourly ozone by hour of day per core site, weekdays and weekends apart."""
     return S.weekday_weekend_profile(hourly_ozone_means(spark, data_dir))
 
 
 def daily_hour_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with an ozone mean per core site and day; days with 18 or more are complete."""
     return S.daily_hour_completeness(hourly_ozone_means(spark, data_dir))
 
 
 def hour_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hourly ozone row on the real-calendar and the 365-day integer hour axis."""
     return S.hour_ordinals(hourly_ozone_means(spark, data_dir))
 
 
 def site_annual_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core sites ranked within each year by annual mean ozone, highest first."""
     return S.site_annual_ranking(hourly_ozone_means(spark, data_dir))
 
 
 def top_hourly_peaks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k highest hourly ozone means per core site and year, ties kept."""
     return S.top_hourly_peaks(hourly_ozone_means(spark, data_dir), k)
 
 
 def hourly_change_spikes(spark: SparkSession, data_dir: str, min_jump: float = 40.0) -> DataFrame:
+    """Hour-to-hour ozone jumps of at least `min_jump`, a sign of instrument faults."""
     return S.hourly_change_spikes(hourly_ozone_means(spark, data_dir), min_jump)
 
 
 def ozone_episodes(spark: SparkSession, data_dir: str, level: float = 75.0) -> DataFrame:
+    """Runs of consecutive hours with ozone above `level` per core site."""
     return S.ozone_episodes(hourly_ozone_means(spark, data_dir), level)
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing hours inside each core site's ozone record."""
     return S.missing_hour_gaps(hourly_ozone_means(spark, data_dir))
 
 
 def gap_filled_hourly_series(spark: SparkSession, data_dir: str, max_gap: int = 3) -> DataFrame:
+    """Hourly ozone with gaps of at most `max_gap` hours filled on a straight line."""
     return S.gap_filled_series(hourly_ozone_means(spark, data_dir), max_gap)
 
 
 def approx_hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of hourly ozone per core site and month."""
     return S.approx_percentiles(hourly_ozone_means(spark, data_dir))
 
 
 def ozone_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares trend of monthly mean ozone per core site, per year."""
     return S.trend_fit(monthly_site_summary(spark, data_dir))
 
 
@@ -344,7 +359,8 @@ def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.batch_load_audit(_lines(spark, data_dir), load(spark, data_dir, "import_log"))
 
 
-def late_file_report(spark: SparkSession, data_dir: str, max_delay_hours: float = 48.0) -> DataFrame:
+def late_file_report(spark: SparkSession, data_dir: str,
+                     max_delay_hours: float = 48.0) -> DataFrame:
     """Files landing long after the readings they carry."""
     return L.late_files(_lines(spark, data_dir), max_delay_hours)
 
@@ -375,7 +391,8 @@ def import_reading_files(spark: SparkSession, data_dir: str, batch_id: str = "b0
     return I.keyed_readings(_lines(spark, data_dir), batch_id)
 
 
-def bulk_load_cells(spark: SparkSession, data_dir: str, version: int = 1_356_998_400_000) -> DataFrame:
+def bulk_load_cells(spark: SparkSession, data_dir: str,
+                    version: int = 1_356_998_400_000) -> DataFrame:
     """Twelve versioned cells per importable landed line."""
     return I.cells_of_lines(_lines(spark, data_dir), version)
 
@@ -436,7 +453,8 @@ def incremental_rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     acc_new = H.accepted_readings(split_readings(new))
     hourly_before = hourly_mean(acc_old)
     report_before = H.rolling_from_hourly(hourly_before)
-    _, report = J.refresh_report(hourly_before, report_before, acc_old.unionByName(acc_new), acc_new)
+    acc_all = acc_old.unionByName(acc_new)
+    _, report = J.refresh_report(hourly_before, report_before, acc_all, acc_new)
     return report
 
 
@@ -453,7 +471,8 @@ def legacy_label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         "noleap_ordinal", noleap_hour_ordinal("label_ts"))
     return report.select("site", "label_ts", "label", "noleap_ordinal",
                          legacy_label("noleap_ordinal").alias("legacy_label"),
-                         "n_hours", "mean").withColumn("same", F.col("label") == F.col("legacy_label"))
+                         "n_hours", "mean").withColumn(
+        "same", F.col("label") == F.col("legacy_label"))
 
 
 def legacy_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:

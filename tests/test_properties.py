@@ -82,3 +82,32 @@ def test_hourly_and_rolling_match_brute_force(spark, seed):
         assert (got_r[k][1] is None) == (m is None)
         if m is not None:
             assert got_r[k][1] == pytest.approx(m)
+
+
+def _rounded(df):
+    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+@pytest.mark.parametrize("name", ["rolling_ozone_report", "lines_to_rolling_report",
+                                  "upsert_readings_by_natural_key", "conflicting_readings"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, name):
+    from airtrail.plans import queries as Q
+    results = []
+    for n in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append(_rounded(getattr(Q, name)(spark, sf001)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def test_rolling_hours_sum_to_nine_per_hourly_row(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from airtrail.plans import queries as Q
+    hourly = Q.hourly_ozone_means(spark, sf001).count()
+    total = Q.rolling_ozone_report(spark, sf001).agg(F.sum("n_hours")).first()[0]
+    assert total == 9 * hourly
+    eight = Q.eight_hour_rolling_means(spark, sf001).agg(F.sum("n_hours")).first()[0]
+    assert eight == 8 * hourly

@@ -21,6 +21,16 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
+# Largest per-split table (about 100 bytes a row) broadcast to attach line numbers.
+MAX_BROADCAST_SPLITS = 500_000
+
+
+def _max_splits(raw: DataFrame) -> int:
+    """Upper bound on distinct (file, split) pairs of a file scan: each input
+    partition holds whole small files plus at most one piece of a large one."""
+    return len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as lines with their file path and 1-based line number.
 
@@ -30,6 +40,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     the number of lines before it in its file, and each line adds its position
     within its split.  `landed_at` is the file's modification time.  Only a
     newline ends a line, so a Windows carriage return stays in the text.
+
+    The per-split table has at most one row per file plus one per input
+    partition, a bound known before any data is read; under
+    `MAX_BROADCAST_SPLITS` it is broadcast so the lines themselves are never
+    shuffled, and above it the join shuffles instead.
     """
     raw = (
         spark.read.option("lineSep", "\n").text(path)
@@ -46,9 +61,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    blocks = blocks.select("source_file", "block_start", "first_row_id", "lines_before")
+    if _max_splits(raw) <= MAX_BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
     return (
-        raw.join(blocks.select("source_file", "block_start", "first_row_id", "lines_before"),
-                 ["source_file", "block_start"])
+        raw.join(blocks, ["source_file", "block_start"])
         .select(
             "source_file",
             (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1)

@@ -19,7 +19,7 @@ from airtrail.operators.timeaxis import with_report_label
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
 from airtrail.sources.lines import quarantined_lines, read_lines_table
-from airtrail.sources.store import bulk_append, read_cells, scratch_path
+from airtrail.sources.store import bulk_append, checkpoint_base, read_cells, scratch_path
 from airtrail.sources.text_io import read_hourly, write_hourly, write_report
 
 # Fields of a store reading the ozone hourly job reads.
@@ -59,16 +59,33 @@ def hourly_job(spark: SparkSession, store_path: str, hourly_dir: str) -> None:
     write_hourly(H.hourly_report(readings), hourly_dir)
 
 
+# Most superseded (file, batch) pairs broadcast when hiding older imports.
+MAX_BROADCAST_PAIRS = 1_000_000
+
+
 def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored readings table with each file seen in its latest batch only.
 
     A file imported again (a resumed or repeated import) is read from its
     newest batch, so rows left by an unfinished earlier run never count
-    twice and nothing has to be deleted.
+    twice and nothing has to be deleted.  Superseded (file, batch) pairs are
+    found from two cheap columns and materialised; usually there are none
+    and the table is returned as is, otherwise they are few and broadcast,
+    so the readings themselves are not shuffled.
     """
     table = spark.read.parquet(table_path)
-    newest = table.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-    return table.join(newest, ["source_file", "batch_id"], "left_semi")
+    pairs = table.select("source_file", "batch_id").distinct()
+    newest = pairs.groupBy("source_file").agg(F.max("batch_id").alias("newest"))
+    stale = pairs.join(newest, "source_file").where(F.col("batch_id") < F.col("newest")).select(
+        "source_file", "batch_id")
+    checkpoint_base(spark)
+    stale = stale.checkpoint()
+    n_stale = stale.count()
+    if n_stale == 0:
+        return table
+    if n_stale <= MAX_BROADCAST_PAIRS:
+        stale = F.broadcast(stale)
+    return table.join(stale, ["source_file", "batch_id"], "left_anti")
 
 
 def lines_report_job(spark: SparkSession, lines_path: str, table_path: str, batch_id: str,

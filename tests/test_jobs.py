@@ -222,3 +222,16 @@ def test_read_readings_from_text(spark):
     assert got[0].flag == '""\r' and got[1].year == "year" and got[2].value == ""
     with pytest.raises(PySparkException):
         read_readings(spark, f"{base}/landing", strict=True).collect()
+
+
+def test_stored_readings_hides_superseded_batches(spark):
+    base = _dir()
+    _lines(spark, files=("f1", "f2")).write.parquet(f"{base}/l12")
+    _lines(spark, files=("f2",)).write.parquet(f"{base}/l2")
+    I.import_reading_files(spark, f"{base}/l12", f"{base}/t", "b1", 2)
+    assert J.stored_readings(spark, f"{base}/t").count() == 24
+    I.import_reading_files(spark, f"{base}/l2", f"{base}/t", "b2", 2)
+    got = J.stored_readings(spark, f"{base}/t")
+    assert sorted((r.source_file, r.batch_id, r["count"]) for r in
+                  got.groupBy("source_file", "batch_id").count().collect()) == [
+        ("f1", "b1", 12), ("f2", "b2", 12)]

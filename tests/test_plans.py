@@ -41,3 +41,10 @@ def test_store_pivot_needs_one_exchange(spark, sf001):
 def test_no_cartesian_products(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["network_hourly_means", "site_metadata_enrichment",
+                                  "regional_rollup_summary"])
+def test_small_site_table_is_broadcast_by_its_size(spark, sf001, name):
+    plan = _plan(getattr(Q, name)(spark, sf001))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

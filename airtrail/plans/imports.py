@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from airtrail.operators.reshape import row_key_of, salt_of, to_cells
 from airtrail.schema import READING_FIELDS
-from airtrail.sources.lines import quarantined_lines, read_lines_table, read_text_lines, split_readings, usable_readings
+from airtrail.sources.lines import (
+    quarantined_lines,
+    read_lines_table,
+    read_text_lines,
+    split_readings,
+    usable_readings,
+)
 from airtrail.sources.store import bulk_append, write_sorted
 
 IMPORT_COLUMNS = ["source_file", "line_no", *READING_FIELDS, "batch_id", "salt", "row_key"]

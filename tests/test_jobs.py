@@ -235,3 +235,21 @@ def test_stored_readings_hides_superseded_batches(spark):
     assert sorted((r.source_file, r.batch_id, r["count"]) for r in
                   got.groupBy("source_file", "batch_id").count().collect()) == [
         ("f1", "b1", 12), ("f2", "b2", 12)]
+
+
+def test_lines_report_job_writes_batch_hourly_and_report(spark):
+    base = _dir()
+    _lines(spark, extra=("", "2011,2")).write.parquet(f"{base}/lines")
+    J.lines_report_job(spark, f"{base}/lines", f"{base}/t", "b9", 2, f"{base}/hourly",
+                       f"{base}/report", f"{base}/q")
+    assert spark.read.parquet(f"{base}/t").where("batch_id = 'b9'").count() == 24
+    assert spark.read.parquet(f"{base}/q").count() == 2
+    readings = split_readings(_lines(spark))
+    assert sorted(read_hourly(spark, f"{base}/hourly").collect()) == sorted(
+        H.hourly_report(readings).collect())
+    J.rolling_stage(spark, f"{base}/hourly", f"{base}/report2")
+    assert _sorted_text(spark, f"{base}/report") == _sorted_text(spark, f"{base}/report2")
+
+
+def _sorted_text(spark, path):
+    return [r.value for r in spark.read.text(path).collect()]

@@ -253,3 +253,28 @@ def test_lines_report_job_writes_batch_hourly_and_report(spark):
 
 def _sorted_text(spark, path):
     return [r.value for r in spark.read.text(path).collect()]
+
+
+def test_streaming_hourly_with_lateness_restarts_without_double_counting(spark):
+    base = _dir()
+    landing = f"{base}/landing"
+    on_time = F.lit(dt.datetime(2011, 2, 4))
+    first = _lines(spark, files=("f1",)).withColumn("landed_at", on_time)
+    first.write.mode("append").parquet(landing)
+    args = (f"{base}/hourly", f"{base}/late", f"{base}/ck")
+    SJ.hourly_with_lateness(landed_lines_stream(spark, landing), *args)
+    second = _lines(spark, files=("f2",)).withColumn("landed_at", on_time)
+    late = _lines(spark, files=("f3",)).withColumn("landed_at", F.lit(dt.datetime(2011, 4, 1)))
+    second.unionByName(late).write.mode("append").parquet(landing)
+    SJ.hourly_with_lateness(landed_lines_stream(spark, landing), *args)
+    SJ.hourly_with_lateness(landed_lines_stream(spark, landing), *args)
+    got = sorted((r.hour_ts, r.n_readings, r.mean) for r in SJ.latest_hourly(spark, args[0]).collect())
+    expected = H.hourly_report(split_readings(first.unionByName(second)))
+    counts = {r.hour_ts: r["count"] for r in split_readings(first.unionByName(second))
+              .groupBy(F.make_timestamp_ntz(F.col("year").cast("int"), F.col("month").cast("int"),
+                                            F.col("day").cast("int"), F.col("hour").cast("int"),
+                                            F.lit(0), F.lit(0)).alias("hour_ts")).count().collect()}
+    want = sorted((r.hour_ts, counts[r.hour_ts], r.mean) for r in expected.collect())
+    assert [(h, n) for h, n, _ in got] == [(h, n) for h, n, _ in want]
+    assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, want))
+    assert spark.read.parquet(args[1]).count() == 12

@@ -278,3 +278,24 @@ def test_streaming_hourly_with_lateness_restarts_without_double_counting(spark):
     assert [(h, n) for h, n, _ in got] == [(h, n) for h, n, _ in want]
     assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, want))
     assert spark.read.parquet(args[1]).count() == 12
+
+
+def test_streaming_alerts_are_raised_once(spark):
+    base = _dir()
+    landing = f"{base}/landing"
+    high = F.regexp_replace("line", r",[0-9]+,\"\"$", ",80,\"\"")
+    _lines(spark, files=("f1",)).withColumn("line", high).write.mode("append").parquet(landing)
+    args = (f"{base}/state", f"{base}/windows", f"{base}/alerts", f"{base}/ck")
+    SJ.rolling_alerts(landed_lines_stream(spark, landing), *args)
+    first = SJ.alerts(spark, args[2]).count()
+    assert first == 12 - 8
+    _lines(spark, files=("f2",)).withColumn("line", high).write.mode("append").parquet(landing)
+    SJ.rolling_alerts(landed_lines_stream(spark, landing), *args)
+    SJ.rolling_alerts(landed_lines_stream(spark, landing), *args)
+    assert SJ.alerts(spark, args[2]).count() == first
+    assert SJ.alerting_windows(spark, args[1]).count() == first
+    low = F.regexp_replace("line", r",[0-9]+,\"\"$", ",0,\"\"")
+    _lines(spark, files=("f3", "f4", "f5")).withColumn("line", low).write.mode("append").parquet(landing)
+    SJ.rolling_alerts(landed_lines_stream(spark, landing), *args)
+    assert SJ.alerting_windows(spark, args[1]).count() == 0
+    assert SJ.alerts(spark, args[2]).count() == first

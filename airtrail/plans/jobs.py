@@ -108,7 +108,8 @@ def resume_import(spark: SparkSession, lines_path: str, import_log_path: str, ta
     finished are imported again in full under `batch_id` (readers see each
     file in its newest batch only, see `stored_readings`).  One run row per
     imported file is appended to `run_log_path` with status, times and lines
-    read.
+    read, partitioned by batch, so rerunning the same batch replaces its run
+    records instead of adding them again.
     """
     lines = read_lines_table(spark, lines_path)
     log = spark.read.parquet(import_log_path)
@@ -127,7 +128,8 @@ def resume_import(spark: SparkSession, lines_path: str, import_log_path: str, ta
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
         F.lit("done").alias("status"), "lines_loaded")
-    runs.write.mode("append").parquet(run_log_path)
+    (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(run_log_path))
 
 
 def hourly_text_round_trip(spark: SparkSession, hourly: DataFrame) -> DataFrame:

@@ -103,7 +103,9 @@ def test_resume_imports_only_unfinished_files(spark):
            (2, "b0", "f2", dt.datetime(2011, 2, 6, 2), None, "failed", None),
            (3, "b0", "gone", dt.datetime(2011, 2, 6, 2), dt.datetime(2011, 2, 6, 3), "done", 5)]
     spark.createDataFrame(log, IMPORT_LOG_SCHEMA).write.parquet(f"{base}/log")
-    J.resume_import(spark, f"{base}/lines", f"{base}/log", f"{base}/readings", f"{base}/runs", "b1", 2)
+    for _ in range(2):
+        J.resume_import(spark, f"{base}/lines", f"{base}/log", f"{base}/readings", f"{base}/runs",
+                        "b1", 2)
     stored = spark.read.parquet(f"{base}/readings")
     assert sorted(r.source_file for r in stored.select("source_file").distinct().collect()) == ["f2", "f3"]
     runs = spark.read.parquet(f"{base}/runs").collect()

@@ -107,7 +107,7 @@ def resume_import(spark: SparkSession, lines_path: str, import_log_path: str, ta
     Files with a `done` run are skipped; files whose run failed or never
     finished are imported again in full under `batch_id` (readers see each
     file in its newest batch only, see `stored_readings`).  One run row per
-    imported file is appended to `run_log_path` with status, times and lines
+    imported file is written to `run_log_path` with status, times and lines
     read, partitioned by batch, so rerunning the same batch replaces its run
     records instead of adding them again.
     """

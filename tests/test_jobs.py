@@ -301,3 +301,20 @@ def test_streaming_alerts_are_raised_once(spark):
     SJ.rolling_alerts(landed_lines_stream(spark, landing), *args)
     assert SJ.alerting_windows(spark, args[1]).count() == 0
     assert SJ.alerts(spark, args[2]).count() == first
+
+
+def test_stale_monitor_gaps_span_restarts(spark):
+    base = _dir()
+    landing = f"{base}/landing"
+    args = (f"{base}/state", f"{base}/out", f"{base}/ck")
+    arrivals = [dt.datetime(2011, 2, 1), dt.datetime(2011, 2, 3), dt.datetime(2011, 2, 20),
+                dt.datetime(2011, 2, 21)]
+    for i, t in enumerate(arrivals):
+        _lines(spark, n_hours=2, files=(f"f{i}",)).withColumn("landed_at", F.lit(t)).write.mode(
+            "append").parquet(landing)
+        if i in (0, 2):
+            SJ.stale_monitors(landed_lines_stream(spark, landing), *args)
+    SJ.stale_monitors(landed_lines_stream(spark, landing), *args)
+    got = [(r.cams, r.silent_from, r.silent_until, r.silence_hours)
+           for r in SJ.silences(spark, args[1]).collect()]
+    assert got == [("17", dt.datetime(2011, 2, 3), dt.datetime(2011, 2, 20), 17 * 24.0)]

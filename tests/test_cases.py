@@ -6,6 +6,8 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -248,3 +250,35 @@ def test_legacy_rolling_report_pools_leap_day(spark):
         assert got[o][0] == n
         assert got[o][1] == (pytest.approx(s / 9) if n == 9 else None)
     assert any(n > 9 for n, _ in got.values())
+
+
+def _legacy_label_python(o: int) -> str:
+    """The old-report rule in plain Python: truncating division and remainder,
+    2010/2012 year shifts, 365-day months, month 0 outside 1..365, January
+    printed 31 days back."""
+    hour = int(math.fmod(o, 24))
+    d = int(o / 24)
+    year = 2011
+    if d < 0:
+        year, d = 2010, d + 365
+    elif d > 365:
+        year, d = 2012, d - 365
+    month = 0
+    if 1 <= d <= 365:
+        month = (dt.date(2011, 1, 1) + dt.timedelta(days=d - 1)).month
+    if month == 0:
+        day = d
+    elif month == 1:
+        day = d - 31
+    else:
+        day = d - (dt.date(2011, month, 1) - dt.date(2011, 1, 1)).days
+    return f"{year}/{month}/{day}-{hour}:00:00"
+
+
+def test_legacy_labels_match_rule_on_random_ordinals(spark):
+    from airtrail.operators.timeaxis import legacy_label
+    rng = random.Random(5)
+    ords = [rng.randint(-9000, 26000) for _ in range(5000)] + [0, -24, 8760, 8784, 17520]
+    df = spark.createDataFrame([(o,) for o in ords], "noleap_ordinal bigint")
+    got = {r.noleap_ordinal: r.l for r in df.select("noleap_ordinal", legacy_label().alias("l")).collect()}
+    assert all(got[o] == _legacy_label_python(o) for o in ords)

@@ -14,10 +14,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtrail.functions.time import noleap_hour_ordinal
 from airtrail.operators.filters import accepted
 from airtrail.operators.reshape import with_measure
 from airtrail.operators.series import hourly_mean, rolling_mean
-from airtrail.operators.timeaxis import with_hour, with_report_label
+from airtrail.operators.timeaxis import legacy_label, with_hour, with_report_label
 from airtrail.schema import CORE_SITES, OZONE, UNFLAGGED
 
 
@@ -78,8 +79,6 @@ def legacy_rolling_report(hourly: DataFrame, width: int = 9, offset: int = 1) ->
     are decoded the way those reports decoded them (`legacy_label`).
     Returns site, label_ordinal, legacy_label, n_hours and mean.
     """
-    from airtrail.functions.time import noleap_hour_ordinal
-    from airtrail.operators.timeaxis import legacy_label
     shifts = F.explode(F.sequence(F.lit(offset), F.lit(offset + width - 1))).alias("k")
     fed = hourly.select("site", noleap_hour_ordinal("hour_ts").alias("o"), "mean", shifts).select(
         "site", (F.col("o") - F.col("k")).alias("label_ordinal"), "mean")

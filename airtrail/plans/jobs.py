@@ -19,7 +19,13 @@ from airtrail.operators.timeaxis import with_report_label
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
 from airtrail.sources.lines import quarantined_lines, read_lines_table
-from airtrail.sources.store import bulk_append, checkpoint_base, read_cells, scratch_path
+from airtrail.sources.store import (
+    bulk_append,
+    checkpoint_base,
+    read_cells,
+    scratch_path,
+    write_sorted,
+)
 from airtrail.sources.text_io import read_hourly, write_hourly, write_report
 
 # Fields of a store reading the ozone hourly job reads.
@@ -48,7 +54,6 @@ def rolling_report_job(spark: SparkSession, store_path: str, hourly_dir: str, re
 def export_wide_table(spark: SparkSession, store_path: str, out_path: str, num_files: int) -> None:
     """Write the cell store as one wide reading per row key (newest cell
     versions), `num_files` Parquet files sorted by row_key within each."""
-    from airtrail.sources.store import write_sorted
     wide = from_cells(read_cells(spark, store_path))
     write_sorted(wide, out_path, ["row_key"], num_files, mode="overwrite")
 

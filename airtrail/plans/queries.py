@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from airtrail.operators.filters import accepted, filter_sites_from
 from airtrail.operators.graph import connected_components, neighbour_links
+from airtrail.functions.time import noleap_hour_ordinal
+from airtrail.operators import reshape as R
 from airtrail.operators.reshape import from_cells, with_measure
 from airtrail.operators.series import hourly_mean
 from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
@@ -21,11 +23,12 @@ from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
 from airtrail.plans import line_audit as L
 from airtrail.plans import store_audit as A
-from airtrail.operators.timeaxis import with_hour
+from airtrail.operators.timeaxis import legacy_label, with_hour
 from airtrail.plans import summaries as S
 from airtrail.plans.jobs import HOURLY_FIELDS
 from airtrail.plans.tables import load
 from airtrail.schema import CARBON_MONOXIDE, CORE_SITES, OZONE, POLLUTANT_IDS, UNFLAGGED
+from airtrail.sources.lines import split_readings
 
 # Fields the jobs that pool sites or parameters read from the cell store.
 POOLED_FIELDS = (*HOURLY_FIELDS, "region", "param_id")
@@ -404,7 +407,6 @@ def resume_import_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed lines with twelve or more fields, as raw readings."""
-    from airtrail.sources.lines import split_readings
     return split_readings(_lines(spark, data_dir))
 
 
@@ -417,8 +419,7 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell store as a scan sees it: only the newest version of each
     (row_key, family, qualifier), copies counted once."""
-    from airtrail.operators.reshape import latest_cells as newest
-    return newest(load(spark, data_dir, "store_cells"))
+    return R.latest_cells(load(spark, data_dir, "store_cells"))
 
 
 def lines_to_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,7 +449,6 @@ def incremental_rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     done = I.done_files(load(spark, data_dir, "import_log"))
     old = lines.join(done, "source_file", "left_semi")
     new = lines.join(done, "source_file", "left_anti")
-    from airtrail.sources.lines import split_readings
     acc_old = H.accepted_readings(split_readings(old))
     acc_new = H.accepted_readings(split_readings(new))
     hourly_before = hourly_mean(acc_old)
@@ -465,8 +465,6 @@ def legacy_label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     as they decoded it, so rows can be matched with archived report text;
     `same` marks rows whose old label equals the true one.
     """
-    from airtrail.functions.time import noleap_hour_ordinal
-    from airtrail.operators.timeaxis import legacy_label
     report = rolling_ozone_report(spark, data_dir).withColumn(
         "noleap_ordinal", noleap_hour_ordinal("label_ts"))
     return report.select("site", "label_ts", "label", "noleap_ordinal",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrail.functions.time import days_in_month
+from airtrail.functions.time import days_in_month, hour_ordinal, noleap_hour_ordinal
 from airtrail.operators.series import gap_hours, linear_fill, missing_runs, runs_above, shifted_pairs
 
 
@@ -153,7 +153,6 @@ def approx_percentiles(hourly: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def hour_ordinals(hourly: DataFrame) -> DataFrame:
     """Each hourly row on the real-calendar and the 365-day hour axis."""
-    from airtrail.functions.time import hour_ordinal, noleap_hour_ordinal
     return hourly.select("site", "hour_ts", hour_ordinal("hour_ts").alias("ordinal"),
                          noleap_hour_ordinal("hour_ts").alias("noleap_ordinal"))
 

@@ -34,7 +34,7 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
 
 def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and log chances of each bin in them, from all rows of `text` and `language`."""
-    names = sorted(r[0] for r in labelled.select("language").where("language <> ''").distinct().collect())
+    names = sorted(r[0] for r in labelled.select("language").where("language <> ''").distinct().collect()) or ["und"]
     place = {n: i for i, n in enumerate(names)}
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

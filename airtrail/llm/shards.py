@@ -31,19 +31,19 @@ def balance(sizes: list[int], n_shards: int, current: SlotMap | None = None, sla
     exceed the mean by more than `slack`.
     """
     shards = list(current.shards) if current else [-1] * len(sizes)
-    most = sum(sizes) / n_shards * (1 + slack)
+    mean = sum(sizes) / n_shards
     held = defaultdict(list)
     for slot, shard in enumerate(shards):
         held[shard if shard < n_shards else -1].append(slot)
     homeless = held.pop(-1, [])
     load = [sum(sizes[s] for s in held[i]) for i in range(n_shards)]
     for i in range(n_shards):
-        for slot in sorted(held[i], key=lambda s: sizes[s]):
-            if load[i] <= most:
-                break
-            load[i] -= sizes[slot]
-            held[i].remove(slot)
-            homeless.append(slot)
+        if load[i] > mean * (1 + slack):
+            for slot in sorted(held[i], key=lambda s: -sizes[s]):
+                if 0 < sizes[slot] <= load[i] - mean:
+                    load[i] -= sizes[slot]
+                    held[i].remove(slot)
+                    homeless.append(slot)
     heap = [(load[i], len(held[i]), i) for i in range(n_shards)]
     heapq.heapify(heap)
     for slot in sorted(homeless, key=lambda s: (-sizes[s], s)):

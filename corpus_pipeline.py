@@ -44,8 +44,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that an earlier line already says; documents left without text go."""
-    marked = _marked(docs)
-    cleaned = without_lines(marked, repeated_lines(marked, ROW), ROW)
+    unique = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
+    marked, key = (docs, "doc_id") if unique else (_marked(docs), ROW)  # the plain id takes less room
+    cleaned = without_lines(marked, repeated_lines(marked, key), key)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""Command-line entry: `spark-submit -m airtrail <job> ...` or `python -m airtrail <job> ...`.
+"""Command-line entry: `spark-submit airtrail/__main__.py <job> ...` or `python -m airtrail <job> ...`.
 
 Each job raises on failure, so the process exits non-zero and a scheduler
 never runs the next step on missing input.

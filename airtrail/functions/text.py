@@ -13,7 +13,7 @@ from airtrail.schema import HEADER_FIRST_FIELD
 
 # A decimal number: optional sign, digits with an optional point and fraction
 # (or a point followed by digits), optional exponent, nothing else.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def fields_of(line: Column | str) -> Column:

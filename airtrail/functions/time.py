@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ORDINAL_ORIGIN = "2010-12-31"
 ORDINAL_BASE_YEAR = 2011
 
-# Years accepted as a real reading date.
+# Years that date audits accept as plausible.
 MIN_YEAR, MAX_YEAR = 1900, 2100
 
 
@@ -29,7 +29,7 @@ def parse_uint(text: Column | str) -> Column:
 
 
 def _digits(c: Column) -> Column:
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def days_in_month(year: Column, month: Column) -> Column:
@@ -42,9 +42,9 @@ def days_in_month(year: Column, month: Column) -> Column:
     )
 
 
-def _clock(parts: list[Column | str]) -> Column:
+def _clock(parts: list[Column | str], plausible: bool = False) -> Column:
     """Timestamp of 4 or 5 date-part texts, null unless each is digits only,
-    the year is in range and the parts form a real date and time.
+    they form a real date and time and, if `plausible`, the year is in range.
 
     Each part is tested and cast once and `try_make_timestamp_ntz` rejects
     impossible dates (31 November, 29 February of a common year, hour 24),
@@ -57,7 +57,7 @@ def _clock(parts: list[Column | str]) -> Column:
     ints = [c.try_cast("int") for c in cols]
     minute = ints[4] if len(ints) > 4 else F.lit(0)
     ts = F.try_make_timestamp_ntz(ints[0], ints[1], ints[2], ints[3], minute, F.lit(0))
-    return F.when(digits & ints[0].between(MIN_YEAR, MAX_YEAR), ts)
+    return F.when(digits & ints[0].between(MIN_YEAR, MAX_YEAR) if plausible else digits, ts)
 
 
 def valid_clock_hour(year: Column | str, month: Column | str, day: Column | str,
@@ -67,8 +67,8 @@ def valid_clock_hour(year: Column | str, month: Column | str, day: Column | str,
 
 
 def valid_clock_minute(year, month, day, hour, minute) -> Column:
-    """True when the five texts form a real date, an hour 0-23 and a minute 0-59."""
-    return _clock([year, month, day, hour, minute]).isNotNull()
+    """True when the five texts form a real date of a plausible year, an hour 0-23 and a minute 0-59."""
+    return _clock([year, month, day, hour, minute], plausible=True).isNotNull()
 
 
 def clock_hour(year, month, day, hour, fail: bool = True) -> Column:

@@ -19,12 +19,14 @@ def hourly_mean(df: DataFrame, keys: Sequence[str] = ("site",), value: str = "va
     """Plain average of values per key and clock hour; empty hours give no row.
 
     Aggregation is partial on each map task before the shuffle, so a hot
-    site costs no more than its number of distinct hours per task.
+    site costs no more than its number of distinct hours per task.  The means
+    are always worked out, even if only hours are used later, so an unreadable
+    value never passes unseen.
     """
     aggs = [F.avg(value).alias("mean")]
     if with_count:
         aggs.append(F.count(value).alias("n_readings"))
-    return df.groupBy(*keys, ts).agg(*aggs)
+    return df.groupBy(*keys, ts).agg(*aggs).where(F.col("mean").isNotNull())
 
 
 def rolling_mean(hourly: DataFrame, keys: Sequence[str] = ("site",), width: int = 9,

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from airtrail.sources.store import checkpoint_base
 
 
+#: Share of a mean by which sums of doubles may be off.
+ROUNDING = 1e-12
+
+
 def sigma_clipped_means(values: DataFrame, keys: Sequence[str], value: str = "value",
                         k: float = 3.0, min_n: int = 3) -> DataFrame:
     """Per group, repeatedly drop values more than `k` population standard
     deviations from the mean of the kept values until a round drops nothing.
 
-    Groups with fewer than `min_n` kept values are never clipped.  Returns
+    Groups with fewer than `min_n` kept values, or with equal ones, are never
+    clipped, and a distance within rounding of the limit doesn't exceed it.  Returns
     keys, mean, n_kept, n_removed and rounds (rounds that dropped a value).
 
     Each round is one aggregation and one join over the values of the groups
@@ -32,9 +37,11 @@ def sigma_clipped_means(values: DataFrame, keys: Sequence[str], value: str = "va
     rounds = 0
     while True:
         stats = active.groupBy(*keys).agg(
-            F.avg("v").alias("m"), F.stddev_pop("v").alias("s"), F.count(F.lit(1)).alias("n"))
+            F.avg("v").alias("m"), F.stddev_pop("v").alias("s"), F.count(F.lit(1)).alias("n"),
+            (F.max("v") > F.min("v")).alias("spread"))
         flagged = active.join(stats, keys).withColumn(
-            "drop", (F.col("n") >= min_n) & (F.abs(F.col("v") - F.col("m")) > F.lit(k) * F.col("s")))
+            "drop", (F.col("n") >= min_n) & F.col("spread")
+            & (F.abs(F.col("v") - F.col("m")) > F.lit(k) * F.col("s") + F.lit(ROUNDING) * F.abs("m")))
         per_group = flagged.groupBy(*keys).agg(
             F.first("m").alias("m"), F.first("n").alias("n"),
             F.count_if("drop").alias("n_drop"))

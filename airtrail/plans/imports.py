@@ -1,8 +1,7 @@
 """Importing landed lines: stored readings, cells, current readings, resumes.
 
 Every import is a batch job that can be rerun: stored readings are written
-under their `batch_id` with dynamic partition overwrite, so a rerun replaces
-its batch; the current-readings merge is a pure function of its inputs, so
+under their `batch_id`, whose folder a rerun replaces; the current-readings merge is a pure function of its inputs, so
 merging the same lines again changes nothing.
 """
 
@@ -20,7 +19,7 @@ from airtrail.sources.lines import (
     split_readings,
     usable_readings,
 )
-from airtrail.sources.store import bulk_append, write_sorted
+from airtrail.sources.store import replace_batch, write_sorted
 
 IMPORT_COLUMNS = ["source_file", "line_no", *READING_FIELDS, "batch_id", "salt", "row_key"]
 
@@ -61,11 +60,10 @@ def import_reading_files(spark: SparkSession, input_path: str, table_path: str,
     Any failure raises.
     """
     lines = read_landed(spark, input_path, input_format)
-    bulk_append(keyed_readings(lines, batch_id), table_path, ["row_key"], num_files)
+    replace_batch(keyed_readings(lines, batch_id), table_path, batch_id, ["row_key"], num_files)
     if quarantine_path:
-        q = quarantined_lines(lines).select("source_file", "line_no", "line").withColumn(
-            "batch_id", F.lit(batch_id))
-        bulk_append(q, quarantine_path, ["source_file", "line_no"], 1)
+        q = quarantined_lines(lines).select("source_file", "line_no", "line")
+        replace_batch(q, quarantine_path, batch_id, ["source_file", "line_no"], num_files)
 
 
 def cells_of_lines(lines: DataFrame, version: int) -> DataFrame:

@@ -20,9 +20,8 @@ from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
 from airtrail.sources.lines import quarantined_lines, read_lines_table
 from airtrail.sources.store import (
-    bulk_append,
-    checkpoint_base,
     read_cells,
+    replace_batch,
     scratch_path,
     write_sorted,
 )
@@ -64,32 +63,26 @@ def hourly_job(spark: SparkSession, store_path: str, hourly_dir: str) -> None:
     write_hourly(H.hourly_report(readings), hourly_dir)
 
 
-# Most superseded (file, batch) pairs broadcast when hiding older imports.
-MAX_BROADCAST_PAIRS = 1_000_000
-
-
 def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored readings table with each file seen in its latest batch only.
 
-    A file imported again (a resumed or repeated import) is read from its
-    newest batch, so rows left by an unfinished earlier run never count
+    A file imported again (a resumed or repeated import) is read from the
+    batch written last, so rows left by an unfinished earlier run never count
     twice and nothing has to be deleted.  Superseded (file, batch) pairs are
-    found from two cheap columns and materialised; usually there are none
-    and the table is returned as is, otherwise they are few and broadcast,
-    so the readings themselves are not shuffled.
+    found from cheap columns and saved; usually there are none and the table
+    is returned as is.  Otherwise the planner knows their size and broadcasts
+    them if they are small.
     """
     table = spark.read.parquet(table_path)
-    pairs = table.select("source_file", "batch_id").distinct()
-    newest = pairs.groupBy("source_file").agg(F.max("batch_id").alias("newest"))
-    stale = pairs.join(newest, "source_file").where(F.col("batch_id") < F.col("newest")).select(
-        "source_file", "batch_id")
-    checkpoint_base(spark)
-    stale = stale.checkpoint()
-    n_stale = stale.count()
-    if n_stale == 0:
+    pairs = table.groupBy("source_file", "batch_id").agg(
+        F.max("_metadata.file_modification_time").alias("written"))
+    newest = pairs.groupBy("source_file").agg(F.max(F.struct("written", "batch_id")).alias("newest"))
+    path = scratch_path(spark, "superseded-imports")
+    pairs.join(newest, "source_file").where(F.col("batch_id") != F.col("newest.batch_id")).select(
+        "source_file", "batch_id").write.parquet(path)
+    stale = spark.read.parquet(path)
+    if stale.isEmpty():
         return table
-    if n_stale <= MAX_BROADCAST_PAIRS:
-        stale = F.broadcast(stale)
     return table.join(stale, ["source_file", "batch_id"], "left_anti")
 
 
@@ -120,11 +113,10 @@ def resume_import(spark: SparkSession, lines_path: str, import_log_path: str, ta
     log = spark.read.parquet(import_log_path)
     pending = I.pending_lines(lines, log)
     started = datetime.now()
-    bulk_append(I.keyed_readings(pending, batch_id), table_path, ["row_key"], num_files)
+    replace_batch(I.keyed_readings(pending, batch_id), table_path, batch_id, ["row_key"], num_files)
     if quarantine_path:
-        q = quarantined_lines(pending).select("source_file", "line_no", "line").withColumn(
-            "batch_id", F.lit(batch_id))
-        bulk_append(q, quarantine_path, ["source_file", "line_no"], 1)
+        q = quarantined_lines(pending).select("source_file", "line_no", "line")
+        replace_batch(q, quarantine_path, batch_id, ["source_file", "line_no"], num_files)
     finished = datetime.now()
     first_id = log.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
     runs = pending.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_loaded")).select(

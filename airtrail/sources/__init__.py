@@ -12,9 +12,9 @@ from airtrail.sources.lines import (
     usable_readings,
 )
 from airtrail.sources.store import (
-    bulk_append,
     read_cells,
     read_table,
+    replace_batch,
     scratch_path,
     write_sorted,
 )
@@ -22,6 +22,6 @@ from airtrail.sources.text_io import read_hourly, write_hourly, write_report
 
 __all__ = [
     "line_fields", "non_header_readings", "quarantined_lines", "read_lines_table", "read_readings", "read_text_lines",
-    "split_readings", "usable_readings", "bulk_append", "read_cells", "read_table",
+    "split_readings", "usable_readings", "replace_batch", "read_cells", "read_table",
     "scratch_path", "write_sorted", "read_hourly", "write_hourly", "write_report",
 ]

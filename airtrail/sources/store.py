@@ -7,6 +7,7 @@ replace only their own `batch_id` partition so reruns never duplicate rows.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,22 +46,18 @@ def write_sorted(df: DataFrame, path: str, keys: list[str], num_files: int,
     writer.parquet(path)
 
 
-def bulk_append(df: DataFrame, table_path: str, keys: list[str], num_files: int,
-                batch_col: str = "batch_id") -> None:
-    """Add a prepared batch to a table, keeping every other batch.
+def replace_batch(df: DataFrame, table_path: str, batch_id: str, keys: list[str], num_files: int) -> None:
+    """Make `df` the whole content of one batch of a table partitioned by `batch_id`.
 
-    The table is partitioned by `batch_col`; dynamic partition overwrite
-    replaces the partitions of the batches present in `df`, so rerunning a
-    batch replaces it instead of adding its rows twice.
+    Other batches stay.  The batch's folder is replaced even if `df` has no rows, so
+    a rerun leaves nothing of the run before.  Rows are dealt to the files by a hash
+    of `keys` and sorted by them within each file; unlike range partitioning, that
+    reads the input once.
     """
-    (
-        df.repartitionByRange(num_files, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(table_path)
-    )
+    if not re.fullmatch(r"[\w.-]+", batch_id):
+        raise ValueError(f"batch id {batch_id!r} may hold only letters, digits, '_', '.' and '-'")
+    (df.drop("batch_id").repartition(num_files, *keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
 
 
 def checkpoint_base(spark: SparkSession) -> str:

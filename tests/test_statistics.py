@@ -161,3 +161,11 @@ def test_sigma_clipped_hourly_means_on_store(spark, sf001):
         m, kept, removed, rounds = _clip(vals)
         assert (got[k].n_kept, got[k].n_removed, got[k].rounds) == (kept, removed, rounds)
         assert got[k].mean == pytest.approx(m)
+
+
+@pytest.mark.parametrize("value", [0.1, 20.4, 33.3])
+@pytest.mark.parametrize("copies", [3, 6, 12])
+def test_equal_readings_are_never_clipped(spark, value, copies):
+    rows = spark.createDataFrame([("8", value)] * copies, "site string, value double")
+    got = sigma_clipped_means(rows, ["site"], k=0.0).collect()
+    assert [(r["n_kept"], r["n_removed"]) for r in got] == [(copies, 0)]

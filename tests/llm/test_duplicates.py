@@ -12,7 +12,7 @@ import xxhash
 from airtrail.llm.components import components
 from airtrail.llm.exact import exact_duplicates
 from airtrail.llm.lines import repeated_lines, without_lines
-from airtrail.llm.passages import compact_windows, repeated_passages
+from airtrail.llm.passages import agreed, compact_windows, repeated_passages, shared_passages, tokens_of
 from airtrail.llm.simhash import fingerprint, fingerprint_links, simhash_groups
 from tests.llm.conftest import words
 
@@ -116,3 +116,15 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert abs(got[0]["start_word"] - 30) <= 2 and abs(got[0]["end_word"] - 100) <= 2 and abs(got[0]["match_start"] - 200) <= 2
     assert {1, 2, 3} <= {r["doc_id"] for r in repeated_passages(odd_docs).collect()}
     assert repeated_passages(no_docs).count() == 0
+
+
+def _spans(shifts: list[int], end: int) -> list[dict]:
+    return [{"hash": k, "shift": s, "start": 0, "end": end} for s in shifts for k in (0, 1)]
+
+
+def test_passages_at_different_distances_are_all_found():
+    one, two = words(51, 60), words(52, 60)
+    mine = tokens_of(f"{one} {words(53, 20)} {two}")
+    theirs = tokens_of(f"{one} {words(54, 400)} {two}")
+    found = shared_passages(mine, theirs, agreed(_spans([0, -380], len(mine)), 46), 46, 0.8)
+    assert [p[:4] for p in found] == [(0, 56, 0, 56), (80, 136, 460, 516)]

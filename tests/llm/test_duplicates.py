@@ -128,3 +128,11 @@ def test_passages_at_different_distances_are_all_found():
     theirs = tokens_of(f"{one} {words(54, 400)} {two}")
     found = shared_passages(mine, theirs, agreed(_spans([0, -380], len(mine)), 46), 46, 0.8)
     assert [p[:4] for p in found] == [(0, 56, 0, 56), (80, 136, 460, 516)]
+
+
+def test_a_passage_is_found_though_a_part_of_it_stands_earlier_too():
+    passage = words(55, 64)
+    heading = " ".join(passage.split()[20:25])
+    mine, theirs = tokens_of(passage), tokens_of(f"{heading} {words(56, 25)} {passage}")
+    found = shared_passages(mine, theirs, agreed(_spans([-30], len(mine)), 46), 46, 0.8)
+    assert [p[:4] for p in found] == [(0, 60, 30, 90)]

@@ -12,7 +12,7 @@ import xxhash
 from airtrail.llm.components import components
 from airtrail.llm.exact import exact_duplicates
 from airtrail.llm.lines import repeated_lines, without_lines
-from airtrail.llm.passages import agreed, compact_windows, repeated_passages, shared_passages, tokens_of
+from airtrail.llm.passages import agreed, compact_windows, matching_passages, repeated_passages, shared_passages, tokens_of
 from airtrail.llm.simhash import fingerprint, fingerprint_links, simhash_groups
 from tests.llm.conftest import words
 
@@ -136,3 +136,44 @@ def test_a_passage_is_found_though_a_part_of_it_stands_earlier_too():
     mine, theirs = tokens_of(passage), tokens_of(f"{heading} {words(56, 25)} {passage}")
     found = shared_passages(mine, theirs, agreed(_spans([-30], len(mine)), 46), 46, 0.8)
     assert [p[:4] for p in found] == [(0, 60, 30, 90)]
+
+
+def _slow_stretches(mine: np.ndarray, theirs: np.ndarray, least: int, their_least: int) -> set[int]:
+    """Places of `mine` whose token is common to two stretches, one in each text, similar by 0.8 or more."""
+    same = mine[:, None] == theirs
+    upto = np.zeros((len(mine) + 1, len(theirs) + 1), int)
+    upto[1:, 1:] = same.cumsum(0).cumsum(1)
+    c, d = (x.ravel() for x in np.meshgrid(range(len(theirs) + 1), range(len(theirs) + 1)))
+    c, d = c[d - c >= their_least], d[d - c >= their_least]
+    covered: set[int] = set()
+    for a in range(len(mine)):
+        for b in range(a + least, len(mine) + 1):
+            common = upto[b, d] - upto[a, d] - upto[b, c] + upto[a, c]
+            for k in np.flatnonzero(common >= 0.8 * (b - a + d - c - common)):
+                covered.update(np.flatnonzero(same[a:b, c[k]:d[k]].any(axis=1)) + a)
+    return covered
+
+
+def test_passages_with_changed_added_and_missing_words_match_brute_force():
+    draw, some = random.Random(9), 0
+    for _ in range(60):  # numbers stand for tokens
+        shared, fresh = list(range(draw.randint(14, 30))), iter(range(1000, 2000))
+        other = list(shared)
+        for _ in range(draw.randint(0, 5)):
+            i = draw.randrange(1, len(other))
+            other[i:i + draw.randint(0, 1)] = [next(fresh)] * draw.randint(0, 1)
+        mine = np.array([next(fresh) for _ in range(8)] + shared + [next(fresh) for _ in range(8)])
+        theirs = np.array([next(fresh) for _ in range(5)] + other + [next(fresh) for _ in range(9)])
+        found = list(matching_passages(mine, theirs, 12, 0.8, 3))
+        got = {i for a, b, *_ in found for i in range(a, b) if mine[i] in theirs}
+        want = _slow_stretches(mine, theirs, 12, 12)
+        assert want <= got <= _slow_stretches(mine, theirs, 12, 1)  # the other text's stretch may lack words
+        assert all(b - a >= 12 and score >= 0.8 for a, b, _, _, score in found)
+        some += bool(want)
+    assert 20 < some
+
+
+def test_one_changed_word_does_not_hide_a_passage():
+    passage = words(57, 70).split()
+    mine, theirs = tokens_of(" ".join(passage)), tokens_of(" ".join([*passage[:35], "changed", *passage[36:]]))
+    assert [p[:4] for p in shared_passages(mine, theirs, agreed(_spans([0], 66), 46), 46, 0.8)] == [(0, 66, 0, 66)]

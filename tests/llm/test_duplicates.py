@@ -177,3 +177,10 @@ def test_one_changed_word_does_not_hide_a_passage():
     passage = words(57, 70).split()
     mine, theirs = tokens_of(" ".join(passage)), tokens_of(" ".join([*passage[:35], "changed", *passage[36:]]))
     assert [p[:4] for p in shared_passages(mine, theirs, agreed(_spans([0], 66), 46), 46, 0.8)] == [(0, 66, 0, 66)]
+
+
+def test_a_passage_is_found_among_many_documents_with_its_most_frequent_line(spark):
+    line = words(60, 40)
+    rows = [(i, f"{words(100 + i, 60)} {line} {words(200 + i % 20, 15)} {words(300 + i, 60)}") for i in range(40)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["match_id"]) for r in got} == {(i + 20, i) for i in range(20)}

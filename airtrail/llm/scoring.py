@@ -2,89 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtrail.llm.common import table
-
-SYMBOLS = 40
-ORDER = 4
-PRIOR = 20.0  # weight of the next shorter context, in counts
-CHUNK = 1 << 20
-
-
-def _vocabulary() -> bytes:
-    """The symbol of each byte: letters without case, white space, digits, stop, comma,
-    other marks, first bytes of non-ASCII characters, and eight classes of later bytes."""
-    symbols = []
-    for b in range(256):
-        c = chr(b).lower()
-        if "a" <= c <= "z" and b < 128:
-            symbols.append(ord(c) - ord("a"))
-        elif b < 128:
-            symbols.append(26 if c.isspace() else 27 if c.isdigit() else {".": 28, ",": 29}.get(c, 30))
-        else:
-            symbols.append(31 if b >= 192 else 32 + b % 8)
-    return bytes(symbols)
-
-
-VOCABULARY = _vocabulary()
-
-
-def grams(text: str) -> Iterator[np.ndarray]:
-    """The numbers of all n-grams of a text, in chunks; the text starts after spaces."""
-    data = (" " * (ORDER - 1) + text).encode("utf-8", "replace").translate(VOCABULARY)
-    for start in range(0, len(data) - ORDER + 1, CHUNK):
-        s = np.frombuffer(data[start:start + CHUNK + ORDER - 1], np.uint8).astype(np.int32)
-        n = len(s) - ORDER + 1
-        number = s[:n]
-        for i in range(1, ORDER):
-            number = number * SYMBOLS + s[i:n + i]
-        yield number
-
-
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """Columns `gram`, `target` and `background`: counts over documents with `text` and
-    `is_target`.  All documents are background."""
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, SYMBOLS ** ORDER), np.int64)
-        held: tuple[list, list] = ([], [])
-
-        def add(kind: int) -> None:
-            if held[kind]:
-                totals[kind] += np.bincount(np.concatenate(held[kind]), minlength=SYMBOLS ** ORDER)
-                held[kind].clear()
-
-        waiting = 0
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["is_target"]):
-                for numbers in grams(text):
-                    held[int(target)].append(numbers)
-                    waiting += len(numbers)
-                    if waiting > 8 * CHUNK:
-                        add(0), add(1)
-                        waiting = 0
-        add(0), add(1)
-        seen = np.flatnonzero(totals.sum(axis=0))
-        yield pd.DataFrame({"gram": seen, "target": totals[1, seen], "background": totals[:, seen].sum(axis=0)})
-
-    parts = docs.select("text", "is_target").mapInPandas(count, "gram int, target long, background long")
-    return parts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of the last symbol of each n-gram.  Each context is smoothed with the
-    next shorter one, down to even odds over the vocabulary."""
-    shape = counts.reshape((SYMBOLS,) * ORDER).astype(np.float64)
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for n in range(1, ORDER + 1):
-        order = shape.sum(axis=tuple(range(ORDER - n)))
-        chance = (order + PRIOR * chance) / (order.sum(axis=-1, keepdims=True) + PRIOR)
-    return -np.log(chance).astype(np.float32).ravel()
+from airtrail.llm.common import saved, table
+
+PRIOR = 20.0  # weight of the next shorter context, in counts of the background
+BLOCK_CHARS = 8 << 20  # of text that is counted and scored together
+BOUND = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what comes before it
+PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a text and its end, and of each with the word before it; ASCII letters in lower case."""
+    words = text.encode("utf-8", "replace").lower().split()
+    if not words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    hashes = np.append(np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64), BOUND)
+    return hashes, np.roll(hashes, 1) * PAIR + hashes
+
+
+def _block_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Counts of the distinct words and word pairs of a block of documents; rows without a text name the target ids."""
+    targets, docs = set(rows["id"][rows["text"].isna()]), rows[rows["text"].notna()]
+    found: dict[bool, list] = {True: [], False: []}
+    for key, text in zip(docs["id"], docs["text"]):
+        found[key is not None and key in targets].append(grams(text))
+    parts = []
+    for k, word in enumerate((True, False)):
+        target, other = (np.concatenate([np.zeros(0, np.uint64), *(g[k] for g in found[kind])]) for kind in (True, False))
+        keys, background = np.unique(np.concatenate([target, other]), return_counts=True)
+        parts.append(pd.DataFrame({
+            "block": rows["block"].iloc[0], "gram": keys.view(np.int64), "word": word,
+            "target": np.bincount(np.searchsorted(keys, target), minlength=len(keys)), "background": background}))
+    return pd.concat(parts)
+
+
+def _losses(n: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int, prior: float) -> np.ndarray:
+    """Loss in nats of each word after the one before it, smoothed with the word alone and that with even odds."""
+    alone = (n[words] + prior / vocabulary) / (total + prior)
+    return -np.log((n[pairs] + prior * alone) / (n[np.roll(words, 1)] + prior))
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
@@ -92,37 +52,64 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     """Score documents by how much better a target model predicts them.
 
     `target` holds the ids of the documents that the target model learns from; the
-    background model learns from all of them.  Both are smoothed n-gram models over
-    the same vocabulary of byte classes, whose counts have a fixed upper size however
-    large the corpus is.  Returns the id, `n_symbols`, `target_loss`,
+    background model learns from all of them.  Both are smoothed models of words and
+    word pairs over the one vocabulary of all documents, which grows with them.  The
+    smoothing of the target follows its size, so that being smaller alone costs it nothing.
+    Returns the id, `n_symbols` (the words and the end of the text), `target_loss`,
     `background_loss` (per symbol) and `difference`: below zero is closer to the target.
 
+    Documents are dealt into blocks.  Each block is sent the counts of its distinct words
+    and pairs, so a frequent word costs one row for each block, not one for each document.
+    Pairs that no other block holds aren't sent, as the block can count them itself.
+
     Null and empty texts have no symbols and null losses.  Repeated rows are counted
     and scored each; a null id is never a target.  Without target documents the target
     model gives even odds.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    marks = target.select(F.col(id_col).alias("id")).distinct().withColumn("is_target", F.lit(True))
-    known = source.join(marks, "id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = gram_counts(known).toPandas()  # at most SYMBOLS ** ORDER rows
-    dense = np.zeros((2, SYMBOLS ** ORDER))
-    dense[:, counts["gram"]] = counts[["target", "background"]].to_numpy().T
-    models = docs.sparkSession.sparkContext.broadcast((losses(dense[0]), losses(dense[1])))
-
-    @F.pandas_udf("n_symbols long, target_loss double, background_loss double")
-    def score(texts: pd.Series) -> pd.DataFrame:
+    source = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    marks = target.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("string").alias("id"), F.lit(None).cast("string").alias("text")).distinct()
+    chars = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    block = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")),
+                   F.lit(chars // BLOCK_CHARS + 1)).alias("block")
+    blocks = source.unionByName(marks).select(block, "id", "text").groupBy("block")
+    parts = blocks.applyInPandas(
+        _block_counts, "block long, gram long, word boolean, target long, background long")
+    same = Window.partitionBy("gram")
+    counts = saved(parts.select(
+        "block", "gram", "word", F.sum("target").over(same).alias("target"), F.sum("background").over(same).alias("background"),
+        (F.col("block") == F.min("block").over(same)).alias("once"), F.count("*").over(same).alias("holders")).where(
+        "word OR holders > 1").drop("holders"), "word-counts")
+    vocabulary, *totals = counts.where("word AND once").agg(
+        F.count("*"), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
+    priors = [PRIOR * total / totals[1] if total else PRIOR for total in totals]
+
+    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if texts.empty:
+            return pd.DataFrame({"id": [], "n_symbols": [], "target_loss": [], "background_loss": []})
+        own = _block_counts(texts)
+        keys = own["gram"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        sent = np.searchsorted(keys, known["gram"].to_numpy(np.int64).view(np.uint64))
+        models = [own[c].to_numpy(np.int64)[order] for c in ("target", "background")]
+        for n, c in zip(models, ("target", "background")):
+            n[sent] = known[c]
+        texts = texts[texts["text"].notna()]
         rows = []
-        for text in texts:
-            n, sums = 0, np.zeros(2)
-            for numbers in grams(text):
-                n += len(numbers)
-                sums += [m[numbers].sum(dtype=np.float64) for m in models.value]
-            rows.append((n, *(sums / n if n else (None, None))))
-        return pd.DataFrame(rows, columns=["n_symbols", "target_loss", "background_loss"]).astype(
+        for key, text in zip(texts["id"], texts["text"]):
+            words, pairs = (np.searchsorted(keys, g) for g in grams(text))
+            means = [float(_losses(n, words, pairs, total, vocabulary, prior).mean()) if len(words) else None
+                     for n, total, prior in zip(models, totals, priors)]
+            rows.append((key, len(words), *means))
+        return pd.DataFrame(rows, columns=["id", "n_symbols", "target_loss", "background_loss"]).astype(
             {"target_loss": "float64", "background_loss": "float64"})
 
-    return source.select(F.col("id").alias(id_col), score("text").alias("s")).select(
-        id_col, "s.*", (F.col("s.target_loss") - F.col("s.background_loss")).alias("difference"))
+    scored = blocks.cogroup(
+        counts.select("block", "gram", "target", "background").groupBy("block")).applyInPandas(
+        score, "id string, n_symbols long, target_loss double, background_loss double")
+    return scored.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_symbols", "target_loss",
+                         "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

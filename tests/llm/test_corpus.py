@@ -85,6 +85,27 @@ def test_scores_tell_target_from_background(spark, odd_docs, no_docs):
     assert cross_entropy_difference(no_docs, no_docs).count() == 0
 
 
+def test_scores_learn_words_and_phrases(spark, monkeypatch):
+    monkeypatch.setattr("airtrail.llm.scoring.BLOCK_CHARS", 1000)  # many blocks
+    # the same letters, digits and accents by class: only whole words and their order tell the texts apart
+    kinds = ["call 1234 señor now", "call 9876 séñor now", "now call 1234 señor"]
+    docs = spark.createDataFrame([(i, " ".join([kinds[i % 3]] * 9)) for i in range(60)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in cross_entropy_difference(docs, docs.where("doc_id % 3 = 0 AND doc_id < 30")).collect()}
+    assert got[30]["difference"] < 0 < got[31]["difference"] and got[30]["difference"] < got[32]["difference"]
+
+    def slow(texts, text, prior):
+        symbols = [w for t in texts for w in [*t.split(), None]]
+        pairs = [p for t in texts for p in zip([None, *t.split()], [*t.split(), None])]
+        chances = [(pairs.count((a, b)) + prior * (symbols.count(b) + prior / 7) / (len(symbols) + prior)) / (symbols.count(a) + prior)
+                   for a, b in zip([None, *text.split()], [*text.split(), None])]
+        return -np.log(chances).mean()
+
+    texts = [" ".join([kinds[i % 3]] * 9) for i in range(60)]
+    for i in (30, 31, 32):
+        assert np.isclose(got[i]["background_loss"], slow(texts, texts[i], 20))
+        assert np.isclose(got[i]["target_loss"], slow(texts[:30:3], texts[i], 20 / 6))  # a sixth of all texts
+
+
 def test_token_counts_match_a_plain_search(tokenizers_dir, odd_docs, no_docs):
     scores = piece_scores(f"{tokenizers_dir}/{MODEL_FILE}")
     unknown = min(scores.values()) - 10

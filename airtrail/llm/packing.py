@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -22,20 +23,31 @@ from airtrail.llm.common import saved, table
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000  # some 60 MB; a larger memory saves no time
 CACHED_CHARS = 64
 PART_ROWS = 100_000
 
 
+def splits_at_words(tokenizer_json: str) -> bool:
+    """Whether a tokenizer lower-cases, drops white space and keeps each run of letters in one piece."""
+    spec = json.loads(tokenizer_json)
+    normal = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+    split, *rest = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    pattern = split.get("pattern", {}).get("Regex", "")
+    return (normal == ["NFC", "Replace", "Lowercase"] and split["type"] == "Split" and split["invert"]
+            and r"|[\p{L}]+|" in pattern and r"[^\s\p{L}\p{N}]+" in pattern and [s["type"] for s in rest] == ["ByteLevel"])
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
-    Only for lower-casing byte-level tokenizers that drop white space and keep a run
-    of letters in one piece.  Words of letters, with or without one ASCII mark at the
-    end, go straight to the tokenizer's model; all others go through the whole tokenizer.
+    Where a tokenizer drops white space and keeps runs of letters whole, words of letters,
+    with or without one ASCII mark at the end, go straight to its model and all others
+    through the whole tokenizer.  Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        self.by_word = splits_at_words(tokenizer_json)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
@@ -64,6 +76,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers."""
+        if not self.by_word:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         words = text.replace("\n", " ").split(" ")
         known = self.known
         try:

@@ -8,6 +8,8 @@ a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from airtrail.operators import reshape as R
 from airtrail.operators.reshape import from_cells, with_measure
 from airtrail.operators.series import hourly_mean
 from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
+from airtrail.plans import air_index, monitoring, revisions
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
@@ -477,3 +480,44 @@ def legacy_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-hour ozone report as older reports computed it, on the 365-day
     hour axis, to reconcile archived report numbers with current ones."""
     return H.legacy_rolling_report(hourly_ozone_means(spark, data_dir))
+
+
+# ------------------------------------------------------- store and lines together
+
+def apply_corrections_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cell versions for stored values and flags that landed files correct,
+    so reports stop using outdated ones."""
+    return revisions.corrected_cells(load(spark, data_dir, "store_cells"), _lines(spark, data_dir))
+
+
+def unified_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings and landed lines as one history, each monitor minute once
+    in its newest form, to retire the cell store."""
+    return revisions.unified_history(load(spark, data_dir, "store_cells"), _lines(spark, data_dir))
+
+
+def published_report_revisions(spark: SparkSession, data_dir: str,
+                               as_of: datetime = datetime(2012, 7, 1)) -> DataFrame:
+    """Rolling ozone figures published at `as_of` that corrections and late
+    imports have changed since."""
+    return revisions.report_revisions(load(spark, data_dir, "store_cells"), as_of)
+
+
+# ------------------------------------------------------------ current readings
+
+def stuck_value_runs(spark: SparkSession, data_dir: str, min_hours: float = 2) -> DataFrame:
+    """Stretches in which an analyzer keeps repeating one unflagged value, the
+    mark of a frozen sensor."""
+    return monitoring.stuck_value_runs(upsert_readings_by_natural_key(spark, data_dir), min_hours)
+
+
+def colocated_monitor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly differences between analyzers of one parameter at one site, to
+    find drift that pooled hourly means hide."""
+    return monitoring.monitor_agreement(upsert_readings_by_natural_key(spark, data_dir),
+                                        load(spark, data_dir, "monitors"))
+
+
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily air quality index per site over five pollutants, with the one that sets it."""
+    return air_index.daily_index(upsert_readings_by_natural_key(spark, data_dir))

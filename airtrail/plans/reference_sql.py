@@ -510,7 +510,128 @@ LATEST_CELLS_SQL = """
 SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
 FROM (SELECT DISTINCT * FROM store_cells) GROUP BY row_key, family, qualifier"""
 
+_CURRENT = _USABLE + """,
+current_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site, cams, param_id, reading_ts
+                                              ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS rn
+                 FROM usable)
+  WHERE rn = 1)"""
+
+_STORE_KEYED = _STORE.lstrip() + f""",
+store_keyed AS (
+  SELECT *, make_timestamp(CAST(year AS BIGINT), CAST(month AS BIGINT), CAST(day AS BIGINT),
+                           CAST(hour AS BIGINT), CAST(minute AS BIGINT), 0) AS reading_ts
+  FROM wide
+  WHERE site IS NOT NULL AND cams IS NOT NULL AND param_id IS NOT NULL AND {_valid_minute()})"""
+
+APPLY_CORRECTIONS_TO_STORE_SQL = "WITH" + _CURRENT + ", " + _STORE_KEYED + """,
+later AS (
+  SELECT s.row_key, epoch_us(c.landed_at) // 1000 AS version, s.value AS old_value, c.value AS new_value,
+         s.flag AS old_flag, rtrim(c.flag, chr(13)) AS new_flag
+  FROM store_keyed s JOIN current_rows c USING (site, cams, param_id, reading_ts)
+  WHERE epoch_us(c.landed_at) // 1000 > s.version_ms)
+SELECT row_key, 'data' AS family, 'value' AS qualifier, version, new_value AS value, old_value
+FROM later WHERE new_value IS DISTINCT FROM old_value
+UNION ALL
+SELECT row_key, 'data', 'flag', version, new_flag, old_flag
+FROM later WHERE new_flag IS DISTINCT FROM old_flag"""
+
+UNIFIED_READING_HISTORY_SQL = "WITH" + _USABLE + ", " + _STORE_KEYED + """,
+received AS (
+  SELECT site, cams, param_id, reading_ts, param_name, value, flag, landed_at AS known_at, 'line' AS origin,
+         source_file AS place, line_no
+  FROM usable
+  UNION ALL
+  SELECT site, cams, param_id, reading_ts, param_name, value, flag, make_timestamp(version_ms * 1000), 'store', row_key, 0
+  FROM store_keyed),
+ranked AS (
+  SELECT *, count(*) OVER k AS n_received,
+         row_number() OVER (PARTITION BY site, cams, param_id, reading_ts
+                            ORDER BY known_at DESC, origin, place DESC, line_no DESC) AS rn
+  FROM received WINDOW k AS (PARTITION BY site, cams, param_id, reading_ts))
+SELECT site, cams, param_id, reading_ts, param_name, value, flag, known_at, origin, n_received
+FROM ranked WHERE rn = 1"""
+
+
+def _report_of(cells: str) -> str:
+    """The rolling report over some of the cells, as a subquery."""
+    store = _STORE.replace("FROM store_cells", f"FROM ({cells})")
+    return ("(WITH" + _hourly().replace(_STORE, store) + "," + _rolling(9, 1) + " SELECT * FROM rolled)")
+
+
+PUBLISHED_REPORT_REVISIONS_SQL = f"""
+SELECT o.site, o.label_ts, o.n_hours AS old_n_hours, coalesce(n.n_hours, 0) AS new_n_hours,
+       o.mean AS old_mean, n.mean AS new_mean
+FROM {_report_of("SELECT * FROM store_cells WHERE version <= epoch_ms(TIMESTAMP '2012-07-01')")} o
+LEFT JOIN {_report_of("SELECT * FROM store_cells")} n USING (site, label_ts)
+WHERE (o.mean IS NULL) <> (n.mean IS NULL)
+   OR abs(o.mean - n.mean) > 1e-9 * greatest(abs(o.mean), abs(n.mean))"""
+
+STUCK_VALUE_RUNS_SQL = "WITH" + _CURRENT + """,
+sound AS (
+  SELECT site, cams, param_id, reading_ts,
+         CASE WHEN flag = '""' AND regexp_full_match(value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(value AS DOUBLE) END AS v
+  FROM current_rows),
+marked AS (
+  SELECT *, CASE WHEN v = lag(v) OVER s AND reading_ts <= lag(reading_ts) OVER s + INTERVAL 60 MINUTE
+                 THEN 0 ELSE 1 END AS opens
+  FROM sound WINDOW s AS (PARTITION BY site, cams, param_id ORDER BY reading_ts)),
+runs AS (
+  SELECT *, sum(opens) OVER (PARTITION BY site, cams, param_id ORDER BY reading_ts) AS run FROM marked)
+SELECT site, cams, param_id, min(reading_ts) AS start_ts, max(reading_ts) AS end_ts, min(v) AS value,
+       count(*) AS n_readings
+FROM runs WHERE v IS NOT NULL GROUP BY site, cams, param_id, run
+HAVING max(reading_ts) >= min(reading_ts) + INTERVAL 2 HOUR"""
+
+COLOCATED_MONITOR_AGREEMENT_SQL = "WITH" + _CURRENT + """,
+hourly AS (
+  SELECT m.monitor_id, m.site, m.param_id, date_trunc('hour', reading_ts) AS hour_ts, avg(CAST(value AS DOUBLE)) AS mean
+  FROM current_rows c JOIN monitors m ON c.cams = m.cams AND c.param_id = m.param_id
+  WHERE flag = '""' GROUP BY ALL)
+SELECT a.site, a.param_id, a.monitor_id AS monitor_a, b.monitor_id AS monitor_b, year(a.hour_ts) AS year,
+       month(a.hour_ts) AS month, count(*) AS n_hours, avg(a.mean - b.mean) AS mean_diff,
+       sqrt(avg((a.mean - b.mean) ** 2)) AS rms_diff
+FROM hourly a JOIN hourly b ON a.site = b.site AND a.param_id = b.param_id AND a.hour_ts = b.hour_ts
+                           AND a.monitor_id < b.monitor_id
+GROUP BY ALL"""
+
+DAILY_AIR_QUALITY_INDEX_SQL = "WITH" + _CURRENT + """,
+hourly AS (
+  SELECT site, param_id, date_trunc('hour', reading_ts) AS hour_ts, avg(CAST(value AS DOUBLE)) AS mean
+  FROM current_rows WHERE flag = '""' AND param_id IN ('1', '2', '3', '4', '5') GROUP BY ALL),
+eight AS (
+  SELECT site, param_id, hour_ts, avg(mean) OVER w AS mean, count(*) OVER w AS n
+  FROM hourly
+  WINDOW w AS (PARTITION BY site, param_id ORDER BY hour_ts RANGE BETWEEN CURRENT ROW AND INTERVAL 7 HOUR FOLLOWING)),
+figures AS (
+  SELECT site, param_id, CAST(hour_ts AS DATE) AS day, max(mean) AS figure
+  FROM eight WHERE n = 8 AND param_id IN ('1', '2') GROUP BY ALL
+  UNION ALL
+  SELECT site, param_id, CAST(hour_ts AS DATE), max(mean) FROM hourly WHERE param_id IN ('3', '4') GROUP BY ALL
+  UNION ALL
+  SELECT site, param_id, CAST(hour_ts AS DATE), avg(mean) FROM hourly WHERE param_id = '5' GROUP BY ALL HAVING count(*) >= 18),
+lines_between(param_id, low, high, from_index, to_index) AS (VALUES
+  ('1', 0, 54, 0, 50), ('1', 54, 70, 50, 100), ('1', 70, 85, 100, 150), ('1', 85, 105, 150, 200), ('1', 105, 200, 200, 300),
+  ('2', 0, 4.4, 0, 50), ('2', 4.4, 9.4, 50, 100), ('2', 9.4, 12.4, 100, 150), ('2', 12.4, 15.4, 150, 200), ('2', 15.4, 30.4, 200, 300),
+  ('3', 0, 53, 0, 50), ('3', 53, 100, 50, 100), ('3', 100, 360, 100, 150), ('3', 360, 649, 150, 200), ('3', 649, 1249, 200, 300),
+  ('4', 0, 35, 0, 50), ('4', 35, 75, 50, 100), ('4', 75, 185, 100, 150), ('4', 185, 304, 150, 200), ('4', 304, 604, 200, 300),
+  ('5', 0, 12, 0, 50), ('5', 12, 35.4, 50, 100), ('5', 35.4, 55.4, 100, 150), ('5', 55.4, 150.4, 150, 200), ('5', 150.4, 250.4, 200, 300)),
+scaled AS (
+  SELECT site, day, f.param_id,
+         coalesce(max(CASE WHEN figure > low AND (figure <= high OR to_index = 300)
+                           THEN from_index + (figure - low) * (to_index - from_index) / (high - low)::DOUBLE END), 0) AS aqi
+  FROM figures f JOIN lines_between l ON f.param_id = l.param_id GROUP BY site, day, f.param_id)
+SELECT site, day, max(aqi) AS aqi, arg_min(param_id, (-aqi, param_id)) AS main_param_id, count(*) AS n_params
+FROM scaled GROUP BY site, day"""
+
 ORACLES = {
+    "apply_corrections_to_store": APPLY_CORRECTIONS_TO_STORE_SQL,
+    "unified_reading_history": UNIFIED_READING_HISTORY_SQL,
+    "published_report_revisions": PUBLISHED_REPORT_REVISIONS_SQL,
+    "stuck_value_runs": STUCK_VALUE_RUNS_SQL,
+    "colocated_monitor_agreement": COLOCATED_MONITOR_AGREEMENT_SQL,
+    "daily_air_quality_index": DAILY_AIR_QUALITY_INDEX_SQL,
     "export_store_to_wide_table": EXPORT_STORE_TO_WIDE_TABLE_SQL,
     "hourly_ozone_means": HOURLY_OZONE_MEANS_SQL,
     "carbon_monoxide_hourly_means": CARBON_MONOXIDE_HOURLY_MEANS_SQL,

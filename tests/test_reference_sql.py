@@ -9,20 +9,26 @@ from airtrail.plans.reference_sql import ORACLES
 from tests.frames import diff, duck, duck_rows, spark_rows
 
 
+# Indexes often end in exactly half of the sixth decimal.
+DIGITS = {"daily_air_quality_index": 9}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     data_dir = str(data_root / folder)
     got = getattr(Q, name)(spark, data_dir)
-    want = duck_rows(duck(data_dir), ORACLES[name], got.columns)
-    have = spark_rows(got)
+    digits = DIGITS.get(name, 6)
+    want = duck_rows(duck(data_dir), ORACLES[name], got.columns, digits)
+    have = spark_rows(got, digits)
     assert have == want, diff(have, want)
 
 
 # Queries whose interesting rows only appear with more data.
 LARGER = ["rolling_ozone_report", "lines_to_rolling_report", "upsert_readings_by_natural_key",
           "inter_site_correlation", "date_spelling_conflicts", "invalid_date_readings", "unknown_site_readings",
-          "neighbor_site_gap_fill", "ozone_episodes"]
+          "neighbor_site_gap_fill", "ozone_episodes", "apply_corrections_to_store", "published_report_revisions",
+          "stuck_value_runs", "colocated_monitor_agreement"]
 
 
 @pytest.mark.parametrize("name", LARGER)

@@ -44,9 +44,16 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("store"), s.add_argument("output"), s.add_argument("num_files", type=int)
 
     s = sub.add_parser("upsert", help="merge landed lines into a current-readings table")
-    s.add_argument("input"), s.add_argument("output"), s.add_argument("--current")
+    s.add_argument("input"), s.add_argument("table")
     s.add_argument("--num-files", type=int, default=8)
 
+    s = sub.add_parser("correct-store", help="append corrected values and flags to the cell store")
+    s.add_argument("input"), s.add_argument("store")
+
+    s = sub.add_parser("retire-store", help="cell store and landed lines as one history of readings")
+    s.add_argument("input"), s.add_argument("store"), s.add_argument("history"), s.add_argument("quarantine")
+    s.add_argument("num_files", type=int)
+
     s = sub.add_parser("keep-state", help="keep hourly and report tables for later refreshes")
     s.add_argument("table"), s.add_argument("hourly_out"), s.add_argument("report_out")
 
@@ -65,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     from airtrail.plans import imports as I
     from airtrail.plans import jobs as J
+    from airtrail.plans import revisions as R
 
     a = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"airtrail-{a.job}").getOrCreate()
@@ -85,7 +93,11 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "export-wide":
         J.export_wide_table(spark, a.store, a.output, a.num_files)
     elif a.job == "upsert":
-        I.upsert_readings(spark, a.input, a.current, a.output, a.num_files)
+        I.upsert_readings(spark, a.input, a.table, a.num_files)
+    elif a.job == "correct-store":
+        R.apply_corrections(spark, a.input, a.store)
+    elif a.job == "retire-store":
+        R.retire_store(spark, a.input, a.store, a.history, a.quarantine, a.num_files)
     elif a.job == "keep-state":
         J.keep_report_state(spark, a.table, a.hourly_out, a.report_out)
     elif a.job == "refresh":

@@ -19,7 +19,7 @@ from airtrail.sources.lines import (
     split_readings,
     usable_readings,
 )
-from airtrail.sources.store import replace_batch, write_sorted
+from airtrail.sources.store import checkpoint_base, read_or_empty, replace_batch, write_sorted
 
 IMPORT_COLUMNS = ["source_file", "line_no", *READING_FIELDS, "batch_id", "salt", "row_key"]
 
@@ -33,12 +33,17 @@ def keyed_readings(lines: DataFrame, batch_id: str | F.Column) -> DataFrame:
     lines still get their own.
     """
     b = batch_id if isinstance(batch_id, F.Column) else F.lit(batch_id)
-    r = split_readings(lines)
-    return r.withColumn("batch_id", b).withColumn(
+    r = split_readings(lines.withColumn("batch_id", b), keep=("source_file", "line_no", "batch_id"))
+    return r.withColumn(
         "salt", salt_of(["source_file", "line_no"])).withColumn("row_key", row_key_of("salt")).select(
         *IMPORT_COLUMNS)
 
 
+def stored_rows(lines: DataFrame, batch_id: str | F.Column) -> DataFrame:
+    """Keyed readings with the time of their import, as the stored table keeps them."""
+    return keyed_readings(lines, batch_id).withColumn("loaded_at", F.current_timestamp())
+
+
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed lines from a Parquet lines table or from raw text files."""
     if fmt == "parquet":
@@ -60,7 +65,7 @@ def import_reading_files(spark: SparkSession, input_path: str, table_path: str,
     Any failure raises.
     """
     lines = read_landed(spark, input_path, input_format)
-    replace_batch(keyed_readings(lines, batch_id), table_path, batch_id, ["row_key"], num_files)
+    replace_batch(stored_rows(lines, batch_id), table_path, batch_id, ["row_key"], num_files)
     if quarantine_path:
         q = quarantined_lines(lines).select("source_file", "line_no", "line")
         replace_batch(q, quarantine_path, batch_id, ["source_file", "line_no"], num_files)
@@ -75,11 +80,12 @@ def bulk_load_cells(spark: SparkSession, input_path: str, store_path: str, versi
                     num_files: int, quarantine_path: str | None = None) -> None:
     """Append the cells of landed lines to the cell store, keeping earlier cells.
 
-    Files are sorted by row_key, family and qualifier within each file.
+    Rows are sorted by row_key, family and qualifier within each file, and all cells
+    of a row key share a file.
     """
     lines = read_lines_table(spark, input_path)
     write_sorted(cells_of_lines(lines, version), store_path, ["row_key", "family", "qualifier"],
-                 num_files, mode="append")
+                 num_files, mode="append", deal_by=["row_key"])
     if quarantine_path:
         quarantined_lines(lines).write.mode("append").parquet(quarantine_path)
 
@@ -114,15 +120,22 @@ def merge_current(current: DataFrame, lines: DataFrame) -> DataFrame:
         usable_readings(lines).select(*CURRENT_COLUMNS)))
 
 
-def upsert_readings(spark: SparkSession, input_path: str, current_path: str | None,
-                    output_path: str, num_files: int = 8) -> None:
-    """Write the merge of landed lines into the current table at `current_path`
-    as a new table at `output_path`, sorted by natural key."""
-    lines = read_lines_table(spark, input_path)
-    merged = (merge_current(spark.read.parquet(current_path), lines) if current_path
-              else current_readings(lines))
-    write_sorted(merged, output_path, ["site", "cams", "param_id", "reading_ts"], num_files,
-                 mode="overwrite")
+def upsert_readings(spark: SparkSession, input_path: str, table_path: str, num_files: int = 8) -> None:
+    """Merge landed lines into the current-readings table at `table_path`.
+
+    The table is partitioned by the reading's month, and only months with new lines
+    are read and replaced, each by at most `num_files` files sorted by natural key.
+    The merged months are kept in the shared checkpoint folder before any is replaced.
+    """
+    checkpoint_base(spark)
+    month = F.date_format("reading_ts", "yyyy-MM")
+    fresh = current_readings(read_lines_table(spark, input_path)).withColumn("month", month).checkpoint()
+    months = [r["month"] for r in fresh.select("month").distinct().collect()]  # at most twelve a year
+    table = read_or_empty(spark, table_path, fresh.schema).where(F.col("month").isin(months))
+    merged = _winners(table.unionByName(fresh)).withColumn("month", month).checkpoint()
+    keys = ["site", "cams", "param_id", "reading_ts"]
+    (merged.repartition(num_files, *keys).sortWithinPartitions("month", *keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path))
 
 
 def latest_per_monitor(current_lines: DataFrame, monitors: DataFrame) -> DataFrame:

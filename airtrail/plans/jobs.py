@@ -18,9 +18,12 @@ from airtrail.operators.series import hourly_mean, rolling_mean
 from airtrail.operators.timeaxis import with_report_label
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
+from airtrail.schema import IMPORT_LOG_SCHEMA, STORED_SCHEMA
 from airtrail.sources.lines import quarantined_lines, read_lines_table
 from airtrail.sources.store import (
     read_cells,
+    read_or_empty,
+    read_table,
     replace_batch,
     scratch_path,
     write_sorted,
@@ -67,15 +70,14 @@ def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored readings table with each file seen in its latest batch only.
 
     A file imported again (a resumed or repeated import) is read from the
-    batch written last, so rows left by an unfinished earlier run never count
+    batch loaded last, so rows left by an unfinished earlier run never count
     twice and nothing has to be deleted.  Superseded (file, batch) pairs are
     found from cheap columns and saved; usually there are none and the table
     is returned as is.  Otherwise the planner knows their size and broadcasts
     them if they are small.
     """
-    table = spark.read.parquet(table_path)
-    pairs = table.groupBy("source_file", "batch_id").agg(
-        F.max("_metadata.file_modification_time").alias("written"))
+    table = read_table(spark, table_path, STORED_SCHEMA)
+    pairs = table.groupBy("source_file", "batch_id").agg(F.max("loaded_at").alias("written"))
     newest = pairs.groupBy("source_file").agg(F.max(F.struct("written", "batch_id")).alias("newest"))
     path = scratch_path(spark, "superseded-imports")
     pairs.join(newest, "source_file").where(F.col("batch_id") != F.col("newest.batch_id")).select(
@@ -104,16 +106,18 @@ def resume_import(spark: SparkSession, lines_path: str, import_log_path: str, ta
 
     Files with a `done` run are skipped; files whose run failed or never
     finished are imported again in full under `batch_id` (readers see each
-    file in its newest batch only, see `stored_readings`).  One run row per
+    file in its newest batch only, see `stored_readings`).  Runs that earlier
+    resumes logged at `run_log_path` count too.  One run row per
     imported file is written to `run_log_path` with status, times and lines
     read, partitioned by batch, so rerunning the same batch replaces its run
     records instead of adding them again.
     """
     lines = read_lines_table(spark, lines_path)
-    log = spark.read.parquet(import_log_path)
+    own = read_or_empty(spark, run_log_path, IMPORT_LOG_SCHEMA).where(F.col("batch_id") != batch_id)
+    log = read_table(spark, import_log_path, IMPORT_LOG_SCHEMA).unionByName(own)
     pending = I.pending_lines(lines, log)
     started = datetime.now()
-    replace_batch(I.keyed_readings(pending, batch_id), table_path, batch_id, ["row_key"], num_files)
+    replace_batch(I.stored_rows(pending, batch_id), table_path, batch_id, ["row_key"], num_files)
     if quarantine_path:
         q = quarantined_lines(pending).select("source_file", "line_no", "line")
         replace_batch(q, quarantine_path, batch_id, ["source_file", "line_no"], num_files)

@@ -26,7 +26,7 @@ from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
 from airtrail.plans import line_audit as L
 from airtrail.plans import store_audit as A
-from airtrail.operators.timeaxis import legacy_label, with_hour
+from airtrail.operators.timeaxis import from_hour_ordinal, legacy_label, with_hour
 from airtrail.plans import summaries as S
 from airtrail.plans.jobs import HOURLY_FIELDS
 from airtrail.plans.tables import load
@@ -259,6 +259,14 @@ def hour_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.hour_ordinals(hourly_ozone_means(spark, data_dir))
 
 
+def hours_from_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock hours recovered from the integer hour axes, to read tables that kept
+    only ordinals; on the 365-day axis 29 February comes back as 1 March."""
+    ordinals = hour_ordinals(spark, data_dir).select("site", "ordinal", "noleap_ordinal")
+    both = from_hour_ordinal(ordinals, "ordinal", out="hour_ts")
+    return from_hour_ordinal(both, "noleap_ordinal", "noleap", out="noleap_hour_ts")
+
+
 def site_annual_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core sites ranked within each year by annual mean ozone, highest first."""
     return S.site_annual_ranking(hourly_ozone_means(spark, data_dir))

@@ -158,6 +158,11 @@ SELECT site, hour_ts,
             + hour(hour_ts) AS BIGINT) AS noleap_ordinal
 FROM hourly"""
 
+HOURS_FROM_ORDINALS_SQL = f"""
+SELECT site, ordinal, noleap_ordinal, hour_ts,
+       CASE WHEN month(hour_ts) = 2 AND day(hour_ts) = 29 THEN hour_ts + INTERVAL 1 DAY ELSE hour_ts END AS noleap_hour_ts
+FROM ({HOUR_ORDINALS_SQL})"""
+
 SITE_ANNUAL_RANKING_SQL = "WITH" + _hourly() + """
 SELECT CAST(year AS INTEGER) AS year, site, mean, n_hours,
        CAST(rank() OVER (PARTITION BY year ORDER BY round(mean, 9) DESC) AS INTEGER) AS rank
@@ -646,6 +651,7 @@ ORACLES = {
     "weekday_weekend_profile": WEEKDAY_WEEKEND_PROFILE_SQL,
     "daily_hour_completeness": DAILY_HOUR_COMPLETENESS_SQL,
     "hour_ordinals": HOUR_ORDINALS_SQL,
+    "hours_from_ordinals": HOURS_FROM_ORDINALS_SQL,
     "site_annual_ranking": SITE_ANNUAL_RANKING_SQL,
     "top_hourly_peaks": TOP_HOURLY_PEAKS_SQL,
     "hourly_change_spikes": HOURLY_CHANGE_SPIKES_SQL,

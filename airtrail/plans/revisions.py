@@ -20,7 +20,7 @@ from airtrail.plans.hourly import accepted_readings
 from airtrail.plans.imports import current_readings
 from airtrail.schema import FAMILY_OF, N_FIELDS
 from airtrail.sources.lines import read_lines_table, usable_readings
-from airtrail.sources.store import read_cells
+from airtrail.sources.store import read_cells, write_sorted
 
 NATURAL_KEY = ["site", "cams", "param_id", "reading_ts"]
 DATE_PARTS = ["year", "month", "day", "hour", "minute"]
@@ -121,8 +121,7 @@ def retire_store(spark: SparkSession, lines_path: str, store_path: str, history_
     What can't enter it goes to `quarantine_path`: lines to `lines`, store readings to `store`.
     """
     cells, lines = read_cells(spark, store_path), read_lines_table(spark, lines_path)
-    unified_history(cells, lines).repartition(num_files, *NATURAL_KEY).sortWithinPartitions(*NATURAL_KEY).write.mode(
-        "overwrite").parquet(history_path)
+    write_sorted(unified_history(cells, lines), history_path, NATURAL_KEY, num_files, "overwrite")
     unusable_lines(lines).write.mode("overwrite").parquet(f"{quarantine_path}/lines")
     usable_store_readings(keyed_store_readings(cells), usable=False).drop("reading_ts").write.mode(
         "overwrite").parquet(f"{quarantine_path}/store")

@@ -60,6 +60,17 @@ CELLS_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Rows of the stored readings table.  Batch ids are text: `01` and `1` are two batches.
+STORED_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    *[T.StructField(name, T.StringType()) for name in READING_FIELDS],
+    T.StructField("salt", T.StringType()),
+    T.StructField("row_key", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("batch_id", T.StringType()),
+])
+
 IMPORT_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("batch_id", T.StringType()),

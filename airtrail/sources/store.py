@@ -12,6 +12,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from airtrail.schema import CELLS_SCHEMA
 
@@ -29,18 +31,27 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, keys: list[str], num_files: int,
-                 mode: str = "append", partition_by: list[str] | None = None) -> None:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at `path`, or no rows if nothing was written there yet.
+
+    With a fixed schema, partition values keep their text (`01`, `2011-2-3`).
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def write_sorted(df: DataFrame, path: str, keys: list[str], num_files: int, mode: str = "append",
+                 partition_by: list[str] | None = None, deal_by: list[str] | None = None) -> None:
     """Write `num_files` key-sorted Parquet files per partition value.
 
-    Range partitioning samples the keys so the files cover disjoint key
-    ranges of similar size; rows are sorted by `keys` within each file.
+    Rows are dealt to the files by a hash of `deal_by`, all keys by default, and
+    sorted by `keys` within each file.  Unlike range partitioning, which samples
+    the keys first, that works out the rows once.
     """
-    writer = (
-        df.repartitionByRange(num_files, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode(mode)
-    )
+    order = [*(partition_by or []), *keys]
+    writer = df.repartition(num_files, *(deal_by or keys)).sortWithinPartitions(*order).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,14 +61,11 @@ def replace_batch(df: DataFrame, table_path: str, batch_id: str, keys: list[str]
     """Make `df` the whole content of one batch of a table partitioned by `batch_id`.
 
     Other batches stay.  The batch's folder is replaced even if `df` has no rows, so
-    a rerun leaves nothing of the run before.  Rows are dealt to the files by a hash
-    of `keys` and sorted by them within each file; unlike range partitioning, that
-    reads the input once.
+    a rerun leaves nothing of the run before.
     """
     if not re.fullmatch(r"[\w.-]+", batch_id):
         raise ValueError(f"batch id {batch_id!r} may hold only letters, digits, '_', '.' and '-'")
-    (df.drop("batch_id").repartition(num_files, *keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
+    write_sorted(df.drop("batch_id"), f"{table_path.rstrip('/')}/batch_id={batch_id}", keys, num_files, "overwrite")
 
 
 def checkpoint_base(spark: SparkSession) -> str:

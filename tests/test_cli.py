@@ -7,6 +7,7 @@ import pytest
 import airtrail.__main__ as cli
 from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
+from airtrail.plans import revisions as R
 
 CASES = [
     (["import", "in", "t", "b1", "4", "--quarantine", "q", "--format", "text"], I,
@@ -18,7 +19,9 @@ CASES = [
     (["lines-report", "in", "t", "b", "3", "h", "r"], J, "lines_report_job",
      ("in", "t", "b", 3, "h", "r", None)),
     (["export-wide", "s", "o", "5"], J, "export_wide_table", ("s", "o", 5)),
-    (["upsert", "in", "o", "--current", "c"], I, "upsert_readings", ("in", "c", "o", 8)),
+    (["upsert", "in", "t"], I, "upsert_readings", ("in", "t", 8)),
+    (["correct-store", "in", "s"], R, "apply_corrections", ("in", "s")),
+    (["retire-store", "in", "s", "h", "q", "4"], R, "retire_store", ("in", "s", "h", "q", 4)),
     (["keep-state", "t", "h", "r"], J, "keep_report_state", ("t", "h", "r")),
     (["refresh", "t", "b", "hi", "ri", "ho", "ro"], J, "refresh_outputs",
      ("t", "b", "hi", "ri", "ho", "ro", None)),

@@ -115,6 +115,35 @@ def test_resume_imports_only_unfinished_files(spark):
     assert all(r.started_at <= r.finished_at for r in runs)
 
 
+def test_later_resumes_skip_what_earlier_ones_imported(spark):
+    base = _dir()
+    _lines(spark, files=("f1", "f2")).write.parquet(f"{base}/lines")
+    spark.createDataFrame([], IMPORT_LOG_SCHEMA).write.parquet(f"{base}/log")
+    for batch_id in ("b1", "b2"):
+        J.resume_import(spark, f"{base}/lines", f"{base}/log", f"{base}/readings", f"{base}/runs", batch_id, 2)
+    stored = J.stored_readings(spark, f"{base}/readings").groupBy("batch_id").count().collect()
+    assert [tuple(r) for r in stored] == [("b1", 24)]
+
+
+def test_upsert_merges_into_the_table(spark):
+    base = _dir()
+    old = _lines(spark, files=("old",))
+    march = old.withColumn("line", F.regexp_replace("line", "^2011,2,", "2011,3,"))
+    old.union(march).write.parquet(f"{base}/l1")
+    later = old.where("line_no <= 3").withColumn("source_file", F.lit("v2")).withColumn(
+        "landed_at", F.lit(dt.datetime(2011, 3, 1))).withColumn("line", F.regexp_replace("line", r",[0-9]+,\"\"$", ",99,\"\""))
+    later.write.parquet(f"{base}/l2")
+    I.upsert_readings(spark, f"{base}/l1", f"{base}/t", 2)
+    untouched = sorted(os.listdir(f"{base}/t/month=2011-03"))
+    for source in ("l2", "l2", "l1"):
+        I.upsert_readings(spark, f"{base}/{source}", f"{base}/t", 2)
+        if source == "l2":
+            assert sorted(os.listdir(f"{base}/t/month=2011-03")) == untouched
+        table = spark.read.parquet(f"{base}/t")
+        assert table.count() == 24 and table.where("value = '99'").count() == 3
+    assert _sorted_within_files(f"{base}/t", ["site", "cams", "param_id", "reading_ts"])
+
+
 def test_upsert_merge_is_idempotent_and_latest_wins(spark):
     first = _lines(spark, files=("old",))
     later = first.withColumn("source_file", F.lit("v2")).withColumn(
@@ -157,6 +186,34 @@ def test_streaming_ingest_survives_restart(spark):
     assert spark.read.parquet(f"{base}/q").count() == 1
 
 
+def test_batch_and_stream_imports_share_the_stored_table(spark):
+    base = _dir()
+    _lines(spark, files=("f1",)).write.parquet(f"{base}/lines")
+    I.import_reading_files(spark, f"{base}/lines", f"{base}/t", "1", 2)
+    _lines(spark, files=("f2",)).write.parquet(f"{base}/landing")
+    for checkpoint in ("ck", "lost-progress"):  # the second run reads the same files again
+        SJ.file_ingest(landed_lines_stream(spark, f"{base}/landing"), f"{base}/t", f"{base}/q", f"{base}/{checkpoint}")
+        assert J.stored_readings(spark, f"{base}/t").count() == 24
+    I.import_reading_files(spark, f"{base}/lines", f"{base}/t", "01", 2)
+    got = J.stored_readings(spark, f"{base}/t").groupBy("source_file", "batch_id").count().collect()
+    assert sorted(map(tuple, got)) == [("f1", "01", 12), ("f2", "b20110206", 12)]
+
+
+def test_streaming_dedup_keeps_odd_dates_and_breaks_ties_by_file(spark):
+    base = _dir()
+
+    def land(*rows):
+        spark.createDataFrame([(f, n, f'{day},9,0,12,1,"o3",8,17,5,""', dt.datetime(2011, 11, landed))
+                               for f, n, day, landed in rows], LINES_SCHEMA).write.mode("append").parquet(f"{base}/landing")
+        SJ.dedup_readings(landed_lines_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/ck")
+
+    land(("b", 1, "2011,10,01", 2))
+    land(("c", 1, "2011,13,01", 2), ("a", 7, "2011,10,01", 2), ("c", 2, "2011,2,3", 3))
+    land(("d", 1, "2011,10,01", 4), ("d", 2, "2011,2,3", 4), ("d", 3, "2011,13,01", 4))
+    got = sorted((r["source_file"], r["line_no"]) for r in SJ.first_lines(spark, f"{base}/out").collect())
+    assert got == [("a", 7), ("c", 1), ("c", 2)]
+
+
 def test_streaming_dedup_passes_each_reading_once(spark):
     base = _dir()
     landing = f"{base}/landing"

@@ -5,46 +5,91 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm.common import saved, table
 
 PRIOR = 20.0  # weight of the next shorter context, in counts of the background
 BLOCK_CHARS = 8 << 20  # of text that is counted and scored together
+PART_CHARS = 16 << 20  # of text whose words and pairs are added up together
 BOUND = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what comes before it
 PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
+HASH_BITS = 56
 
 
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a text and its end, and of each with the word before it; ASCII letters in lower case."""
+    """Hashes of the words of a text and its end, and of each with the word before it; ASCII letters in lower case.
+
+    Those of words are odd, those of pairs even.
+    """
     words = text.encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes = np.append(np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64), BOUND)
-    return hashes, np.roll(hashes, 1) * PAIR + hashes
+    shift, one = np.uint64(64 - HASH_BITS), np.uint64(1)
+    return hashes >> shift | one, (np.roll(hashes, 1) * PAIR + hashes) >> shift & ~one
 
 
-def _block_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Counts of the distinct words and word pairs of a block of documents; rows without a text name the target ids."""
-    targets, docs = set(rows["id"][rows["text"].isna()]), rows[rows["text"].notna()]
-    found: dict[bool, list] = {True: [], False: []}
-    for key, text in zip(docs["id"], docs["text"]):
-        found[key is not None and key in targets].append(grams(text))
-    parts = []
-    for k, word in enumerate((True, False)):
-        target, other = (np.concatenate([np.zeros(0, np.uint64), *(g[k] for g in found[kind])]) for kind in (True, False))
-        keys, background = np.unique(np.concatenate([target, other]), return_counts=True)
-        parts.append(pd.DataFrame({
-            "block": rows["block"].iloc[0], "gram": keys.view(np.int64), "word": word,
-            "target": np.bincount(np.searchsorted(keys, target), minlength=len(keys)), "background": background}))
-    return pd.concat(parts)
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as compressed byte planes."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """64-bit integers from their compressed byte planes."""
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def _losses(n: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int, prior: float) -> np.ndarray:
-    """Loss in nats of each word after the one before it, smoothed with the word alone and that with even odds."""
-    alone = (n[words] + prior / vocabulary) / (total + prior)
-    return -np.log((n[pairs] + prior * alone) / (n[np.roll(words, 1)] + prior))
+def _split(rows: pd.DataFrame) -> tuple[pd.DataFrame, set]:
+    """The documents of a block, and its target ids, which stand in rows without a text."""
+    return rows[rows["text"].notna()], set(rows["id"][rows["text"].isna()])
+
+
+def _block_counts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and pairs of a block in order, with their counts in its target documents and in all."""
+    docs, targets = _split(rows)
+    found: dict[bool, list] = {True: [np.zeros(0, np.uint64)], False: [np.zeros(0, np.uint64)]}
+    for key, text in zip(docs["id"], docs["text"]):
+        found[key in targets].extend(grams(text))
+    target = np.concatenate(found[True])
+    keys, background = np.unique(np.concatenate([target, *found[False]]), return_counts=True)
+    return keys, np.bincount(np.searchsorted(keys, target), minlength=len(keys)), background
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Add up the counts of one part of all words and pairs; each block gets back the sums of its own, in its order."""
+    held = [np.cumsum(_unpacked(k)) for k in rows["keys"]]
+    keys, place = np.unique(np.concatenate(held), return_inverse=True)
+    sums = []
+    for model in ("target", "background"):
+        counts = np.concatenate([_unpacked(c) for c in rows[model]])
+        sums.append(np.bincount(place, counts, len(keys)).astype(np.int64))  # exact below 2 ** 53
+    ends = np.cumsum([len(k) for k in held])[:-1]
+    words = keys % 2 == 1
+    once = np.arange(len(rows)) == 0
+    return pd.DataFrame({
+        "block": rows["block"], "part": rows["part"],
+        "target": [_packed(s) for s in np.split(sums[0][place], ends)],
+        "background": [_packed(s) for s in np.split(sums[1][place], ends)],
+        "vocabulary": once * words.sum(), "target_words": once * sums[0][words].sum(), "all_words": once * sums[1][words].sum()})
+
+
+def _loss(n: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int, prior: float,
+          learned: bool) -> float:
+    """Mean loss in nats of each word after the one before it, smoothed with the word alone and that with even odds.
+
+    If the model learned from this text, the text's own counts are taken off first.
+    """
+    of_word, of_pair = n[words], n[pairs]
+    if learned:
+        for counts, places in ((of_word, words), (of_pair, pairs)):
+            _, place, own = np.unique(places, return_inverse=True, return_counts=True)
+            counts -= own[place]
+        total -= len(words)
+    alone = (of_word + prior / vocabulary) / (total + prior)
+    return float(-np.log((of_pair + prior * alone) / (np.roll(of_word, 1) + prior)).mean())
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
@@ -53,14 +98,15 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
 
     `target` holds the ids of the documents that the target model learns from; the
     background model learns from all of them.  Both are smoothed models of words and
-    word pairs over the one vocabulary of all documents, which grows with them.  The
-    smoothing of the target follows its size, so that being smaller alone costs it nothing.
+    word pairs over the one vocabulary of all documents, which grows with them.  A
+    document is scored by what the models learned from the others.  The smoothing of the
+    target follows its size, so that being smaller alone costs it nothing.
     Returns the id, `n_symbols` (the words and the end of the text), `target_loss`,
     `background_loss` (per symbol) and `difference`: below zero is closer to the target.
 
-    Documents are dealt into blocks.  Each block is sent the counts of its distinct words
-    and pairs, so a frequent word costs one row for each block, not one for each document.
-    Pairs that no other block holds aren't sent, as the block can count them itself.
+    Documents are dealt into blocks.  A block sends the counts of its distinct words and
+    pairs, packed by ranges of their hashes, and gets back their sums over all blocks.  So
+    no word, however frequent, costs more than one count for each block.
 
     Null and empty texts have no symbols and null losses.  Repeated rows are counted
     and scored each; a null id is never a target.  Without target documents the target
@@ -73,40 +119,39 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     block = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")),
                    F.lit(chars // BLOCK_CHARS + 1)).alias("block")
     blocks = source.unionByName(marks).select(block, "id", "text").groupBy("block")
-    parts = blocks.applyInPandas(
-        _block_counts, "block long, gram long, word boolean, target long, background long")
-    same = Window.partitionBy("gram")
-    counts = saved(parts.select(
-        "block", "gram", "word", F.sum("target").over(same).alias("target"), F.sum("background").over(same).alias("background"),
-        (F.col("block") == F.min("block").over(same)).alias("once"), F.count("*").over(same).alias("holders")).where(
-        "word OR holders > 1").drop("holders"), "word-counts")
-    vocabulary, *totals = counts.where("word AND once").agg(
-        F.count("*"), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
+    n_parts = chars // PART_CHARS + 1
+    bounds = np.array([(i << HASH_BITS) // n_parts for i in range(1, n_parts)], np.uint64)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, *counts = _block_counts(rows)
+        ends = np.searchsorted(keys, bounds)
+        parts = [np.split(a.astype(np.int64), ends) for a in (keys, *counts)]
+        return pd.DataFrame([
+            (rows["block"].iloc[0], i, _packed(np.diff(k, prepend=0)), _packed(t), _packed(b))
+            for i, (k, t, b) in enumerate(zip(*parts)) if len(k)], columns=["block", "part", "keys", "target", "background"])
+
+    counted = blocks.applyInPandas(count, "block long, part long, keys binary, target binary, background binary")
+    sums = saved(counted.groupBy("part").applyInPandas(
+        _add_up, "block long, part long, target binary, background binary, vocabulary long, target_words long, "
+                 "all_words long"), "word-counts")
+    vocabulary, *totals = [n or 0 for n in sums.agg(F.sum("vocabulary"), F.sum("target_words"), F.sum("all_words")).first()]
     priors = [PRIOR * total / totals[1] if total else PRIOR for total in totals]
 
-    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        if texts.empty:
-            return pd.DataFrame({"id": [], "n_symbols": [], "target_loss": [], "background_loss": []})
-        own = _block_counts(texts)
-        keys = own["gram"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        keys = keys[order]
-        sent = np.searchsorted(keys, known["gram"].to_numpy(np.int64).view(np.uint64))
-        models = [own[c].to_numpy(np.int64)[order] for c in ("target", "background")]
-        for n, c in zip(models, ("target", "background")):
-            n[sent] = known[c]
-        texts = texts[texts["text"].notna()]
-        rows = []
-        for key, text in zip(texts["id"], texts["text"]):
+    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        docs, targets = _split(rows)
+        keys = _block_counts(rows)[0]
+        known = known.sort_values("part")
+        models = [np.concatenate([np.zeros(0, np.int64), *map(_unpacked, known[m])]) for m in ("target", "background")]
+        scored = []
+        for key, text in zip(docs["id"], docs["text"]):
             words, pairs = (np.searchsorted(keys, g) for g in grams(text))
-            means = [float(_losses(n, words, pairs, total, vocabulary, prior).mean()) if len(words) else None
-                     for n, total, prior in zip(models, totals, priors)]
-            rows.append((key, len(words), *means))
-        return pd.DataFrame(rows, columns=["id", "n_symbols", "target_loss", "background_loss"]).astype(
+            losses = [_loss(n, words, pairs, total, vocabulary, prior, learned) if len(words) else None
+                      for n, total, prior, learned in zip(models, totals, priors, (key in targets, True))]
+            scored.append((key, len(words), *losses))
+        return pd.DataFrame(scored, columns=["id", "n_symbols", "target_loss", "background_loss"]).astype(
             {"target_loss": "float64", "background_loss": "float64"})
 
-    scored = blocks.cogroup(
-        counts.select("block", "gram", "target", "background").groupBy("block")).applyInPandas(
+    scored = blocks.cogroup(sums.select("block", "part", "target", "background").groupBy("block")).applyInPandas(
         score, "id string, n_symbols long, target_loss double, background_loss double")
     return scored.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_symbols", "target_loss",
                          "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))

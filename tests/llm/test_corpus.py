@@ -87,6 +87,7 @@ def test_scores_tell_target_from_background(spark, odd_docs, no_docs):
 
 def test_scores_learn_words_and_phrases(spark, monkeypatch):
     monkeypatch.setattr("airtrail.llm.scoring.BLOCK_CHARS", 1000)  # many blocks
+    monkeypatch.setattr("airtrail.llm.scoring.PART_CHARS", 3000)
     # the same letters, digits and accents by class: only whole words and their order tell the texts apart
     kinds = ["call 1234 señor now", "call 9876 séñor now", "now call 1234 señor"]
     docs = spark.createDataFrame([(i, " ".join([kinds[i % 3]] * 9)) for i in range(60)], "doc_id long, text string")
@@ -101,9 +102,11 @@ def test_scores_learn_words_and_phrases(spark, monkeypatch):
         return -np.log(chances).mean()
 
     texts = [" ".join([kinds[i % 3]] * 9) for i in range(60)]
-    for i in (30, 31, 32):
-        assert np.isclose(got[i]["background_loss"], slow(texts, texts[i], 20))
-        assert np.isclose(got[i]["target_loss"], slow(texts[:30:3], texts[i], 20 / 6))  # a sixth of all texts
+    for i in (0, 30, 31, 32):
+        others = [t for k, t in enumerate(texts) if k != i]
+        target = [texts[k] for k in range(0, 30, 3) if k != i]
+        assert np.isclose(got[i]["background_loss"], slow(others, texts[i], 20))
+        assert np.isclose(got[i]["target_loss"], slow(target, texts[i], 20 / 6))  # a sixth of all texts
 
 
 def test_token_counts_match_a_plain_search(tokenizers_dir, odd_docs, no_docs):

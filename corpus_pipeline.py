@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm.benchmark_leaks import benchmark_hits, leaks
@@ -25,15 +25,19 @@ from airtrail.llm.simhash import simhash_groups
 ROW = "corpus_row"
 
 
+def _row_key(docs: DataFrame) -> Column:
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("content"))
+
+
 def _marked(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.struct(F.col("doc_id"), F.xxhash64("text").alias("content")))
+    """The key of each row and the columns that the stages look at."""
+    return docs.select(_row_key(docs).alias(ROW), "text", "lang", "source")
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """`docs` less the marked rows."""
-    gone = saved(rows.select(F.col(ROW).alias("gone")).distinct(), "dropped-rows")
-    marked = _marked(docs)
-    return marked.join(gone, marked[ROW] == gone.gone, "left_anti").select(docs.columns)
+    gone = saved(rows.select(ROW).distinct(), "dropped-rows")
+    return docs.join(gone, _row_key(docs) == gone[ROW], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +49,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that an earlier line already says; documents left without text go."""
     unique = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
-    marked, key = (docs, "doc_id") if unique else (_marked(docs), ROW)  # the plain id takes less room
-    cleaned = without_lines(marked, repeated_lines(marked, key), key)
+    if unique:  # the plain id takes less room
+        cleaned = without_lines(docs, repeated_lines(docs, "doc_id"), docs["doc_id"])
+    else:
+        cleaned = without_lines(docs, repeated_lines(_marked(docs), ROW), _row_key(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

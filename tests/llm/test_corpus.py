@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import sentencepiece
@@ -17,7 +18,7 @@ from airtrail.llm.language import document_evidence, fit_documents, identify_lan
 from airtrail.llm.packing import END_ID, TOKENIZER_FILE, WordEncoder, pack_documents, plan_best_fit
 from airtrail.llm.scoring import cross_entropy_difference
 from airtrail.llm.shards import SLOTS, balance, load_slot_map, save_slot_map, shard_rows
-from airtrail.llm.token_counts import MODEL_FILE, TrieCounter, piece_scores, token_counts
+from airtrail.llm.token_counts import MODEL_FILE, TrieCounter, learned_scores, ranked_scores, token_counts
 from tests.llm.conftest import words
 
 CASES = ["aΣ ΑΣ, İx. é don't it's x<|endoftext|>y 12,3", "\x1c q\x85z ８ ﬁ ½. ª ǅ a1 é! ß, 日本 語。", "", " \n ", "A\tb\r\nC"]
@@ -110,7 +111,7 @@ def test_scores_learn_words_and_phrases(spark, monkeypatch):
 
 
 def test_token_counts_match_a_plain_search(tokenizers_dir, odd_docs, no_docs):
-    scores = piece_scores(f"{tokenizers_dir}/{MODEL_FILE}")
+    scores = ranked_scores(f"{tokenizers_dir}/{MODEL_FILE}")
     unknown = min(scores.values()) - 10
 
     def slow(word):
@@ -129,6 +130,29 @@ def test_token_counts_match_a_plain_search(tokenizers_dir, odd_docs, no_docs):
     assert token_counts(no_docs, scores).count() == 0
 
 
+def test_piece_scores_are_learned_from_all_words(spark, no_docs):
+    start = {p: math.log(1 / 7) for p in ("▁", "a", "b", "ab", "▁a", "▁ab", "aba")}
+    texts = ["ab ab abab", "ba\tabaab", None, "", "x ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+    def split(word, scores):
+        ways = [((), 0.0)] if not word else []
+        for n in range(1, len(word) + 1):
+            cost = scores.get(word[:n], min(scores.values()) - 10 if n == 1 else None)
+            if cost is not None:
+                ways += [((word[:n], *rest), cost + more) for rest, more in [split(word[n:], scores)]]
+        return max(ways, key=lambda w: w[1])
+
+    scores = start
+    for _ in range(3):
+        used = Counter(p for t in texts for w in (t or "").split() for p in split("▁" + w, scores)[0])
+        total = sum(used[p] for p in start) + len(start)
+        scores = {p: math.log((used[p] + 1) / total) for p in start}
+    got = learned_scores(docs, start)
+    assert got.keys() == scores.keys() and all(math.isclose(got[p], scores[p]) for p in scores)
+    assert len(set(learned_scores(no_docs, start).values())) == 1
+
+
 def test_packing_round_trip(tokenizers_dir, odd_docs, no_docs):
     path = f"{tokenizers_dir}/{TOKENIZER_FILE}"
     tokenizer = Tokenizer.from_file(path)
@@ -184,6 +208,11 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd_docs, no_docs, data_r
         for name, stage in corpus_pipeline.STAGES[:-1]:
             out = stage(spark, docs, data_dir)
             assert out.columns == docs.columns and out.count() <= docs.count(), name
+    taken = [F.lit(9).alias(c) for c in ("gone", "gone_id", "gone_lines", "lines", "no", "line", "content", corpus_pipeline.ROW)]
+    crowded = odd_docs.select("*", *taken)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, crowded, data_dir)
+        assert out.columns == crowded.columns and out.count() == stage(spark, odd_docs, data_dir).count(), name
     kept = corpus_pipeline.drop_near_copies(spark, odd_docs, data_dir)
     assert [r["doc_id"] for r in kept.where("doc_id < 3").collect()] == [0]
     assert corpus_pipeline.run(spark, data_dir).count() > 0

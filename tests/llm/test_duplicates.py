@@ -92,7 +92,7 @@ def test_repeated_lines(spark, odd_docs, no_docs, data_root):
     assert all((r["match_id"], r["match_line_no"]) < (r["doc_id"], r["line_no"]) for r in got.collect())
     odd = repeated_lines(odd_docs)
     assert (10, 1) in {(r["doc_id"], r["line_no"]) for r in odd.collect()}
-    left = {r["doc_id"]: r["text"] for r in without_lines(odd_docs, odd).collect()}
+    left = {r["doc_id"]: r["text"] for r in without_lines(odd_docs, odd, odd_docs["doc_id"]).collect()}
     assert left[10] == words(5, 40) and 1 not in left and left[4] is None and left[5] == ""
     assert repeated_lines(no_docs).count() == 0
 

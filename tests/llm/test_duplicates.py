@@ -184,3 +184,14 @@ def test_a_passage_is_found_among_many_documents_with_its_most_frequent_line(spa
     rows = [(i, f"{words(100 + i, 60)} {line} {words(200 + i % 20, 15)} {words(300 + i, 60)}") for i in range(40)]
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["match_id"]) for r in got} == {(i + 20, i) for i in range(20)}
+
+
+def test_a_frequent_line_does_not_hide_longer_passages_around_it(spark):
+    line, rows = words(900, 60), []
+    for pair in range(20):
+        before, after = words(1000 + pair, 12), words(2000 + pair, 12)
+        rows += [(2 * pair + k, " ".join([words(3000 + 2 * pair + k, 90), before, line, after, words(4000 + 2 * pair + k, 90)]))
+                 for k in (0, 1)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("match_id = doc_id - 1").collect()
+    covered = {r["doc_id"] for r in got if r["start_word"] <= 90 and r["end_word"] >= 174}
+    assert covered == set(range(1, 40, 2))

@@ -96,7 +96,8 @@ CURRENT_COLUMNS = ["site", "cams", "param_id", "reading_ts", "param_name", "valu
                    "source_file", "line_no", "landed_at"]
 
 
-def _winners(rows: DataFrame) -> DataFrame:
+def newest_readings(rows: DataFrame) -> DataFrame:
+    """The row of each natural key whose line landed last, ties to the greater file, then line number."""
     win = F.max(F.struct("landed_at", "source_file", "line_no", "param_name", "value", "flag"))
     return rows.groupBy("site", "cams", "param_id", "reading_ts").agg(win.alias("w")).select(
         "site", "cams", "param_id", "reading_ts", "w.param_name", "w.value", "w.flag",
@@ -106,7 +107,7 @@ def _winners(rows: DataFrame) -> DataFrame:
 def current_readings(lines: DataFrame) -> DataFrame:
     """One row per natural key (site, cams, param_id, reading minute): the line
     of the file that landed last, ties to the greater file, then line number."""
-    return _winners(usable_readings(lines).select(*CURRENT_COLUMNS))
+    return newest_readings(usable_readings(lines).select(*CURRENT_COLUMNS))
 
 
 def merge_current(current: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def merge_current(current: DataFrame, lines: DataFrame) -> DataFrame:
     line landed later.  The merge is associative and idempotent, so the
     result does not depend on input order or on repeated merges.
     """
-    return _winners(current.select(*CURRENT_COLUMNS).unionByName(
+    return newest_readings(current.select(*CURRENT_COLUMNS).unionByName(
         usable_readings(lines).select(*CURRENT_COLUMNS)))
 
 
@@ -132,7 +133,7 @@ def upsert_readings(spark: SparkSession, input_path: str, table_path: str, num_f
     fresh = current_readings(read_lines_table(spark, input_path)).withColumn("month", month).checkpoint()
     months = [r["month"] for r in fresh.select("month").distinct().collect()]  # at most twelve a year
     table = read_or_empty(spark, table_path, fresh.schema).where(F.col("month").isin(months))
-    merged = _winners(table.unionByName(fresh)).withColumn("month", month).checkpoint()
+    merged = newest_readings(table.unionByName(fresh)).withColumn("month", month).checkpoint()
     keys = ["site", "cams", "param_id", "reading_ts"]
     (merged.repartition(num_files, *keys).sortWithinPartitions("month", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path))
@@ -158,7 +159,7 @@ def current_for_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """
     natural = ["site", "cams", "param_id", "reading_ts"]
     u = usable_readings(lines).select(*CURRENT_COLUMNS)
-    return _winners(u.join(keys.select(*natural).distinct(), natural, "left_semi"))
+    return newest_readings(u.join(keys.select(*natural).distinct(), natural, "left_semi"))
 
 
 def reconcile_store(store_keyed: DataFrame, current: DataFrame) -> DataFrame:

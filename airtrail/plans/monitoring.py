@@ -1,4 +1,4 @@
-"""What single analyzers send: frozen sensors, and analyzers that drift apart."""
+"""What single analyzers send: frozen sensors, odd readings, and analyzers that drift apart."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from airtrail.schema import UNFLAGGED
 
 SERIES = ["site", "cams", "param_id"]
 MAX_PAUSE_MINUTES = 60
+NORMAL_IQR = 1.349  # interquartile range of a normal distribution in standard deviations
 
 
 def _follows(value: str, ts: str, before_value: Column, before_ts: Column) -> Column:
@@ -72,3 +73,33 @@ def monitor_agreement(current: DataFrame, monitors: DataFrame) -> DataFrame:
         "site", "param_id", F.col("a.monitor_id").alias("monitor_a"), F.col("b.monitor_id").alias("monitor_b"),
         F.year("hour_ts").alias("year"), F.month("hour_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_hours"), F.avg(gap).alias("mean_diff"), F.sqrt(F.avg(gap * gap)).alias("rms_diff"))
+
+
+def anomaly_scores(current: DataFrame, min_readings: int = 20, accuracy: int = 10_000) -> DataFrame:
+    """How far each reading lies from what its analyzer usually sends at that hour of the day.
+
+    `expected` is the median of the analyzer's unflagged values at that hour, and `score`
+    the distance from it in robust standard deviations, taken from the quartiles so that
+    faults don't widen their own yardstick.  Hours with fewer than `min_readings` values
+    use the analyzer's whole record.  One that hardly varies is taken to vary by a
+    hundredth of its median.  Both are null where the analyzer has no unflagged value.
+    Rows whose value is no number are left out.
+
+    Quantile sketches are merged, so no task holds an analyzer's record, and at most 25
+    baselines for each analyzer are joined back.
+    """
+    rows = current.where(is_decimal("value")).select(
+        *SERIES, "reading_ts", F.hour("reading_ts").alias("hour"), F.col("value").try_cast("double").alias("value"), "flag")
+    series = [F.col(c) for c in SERIES]
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("quartiles")
+    usual = rows.where(F.col("flag") == UNFLAGGED).groupingSets([[*series, F.col("hour")], series], *series, F.col("hour")).agg(
+        quartiles, F.count(F.lit(1)).alias("n")).where(F.col("hour").isNull() | (F.col("n") >= min_readings))
+    whole_day = F.lit(-1)
+    baselines = usual.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.coalesce("hour", whole_day), "quartiles"))).alias("by_hour"))
+    scored = rows.join(baselines, SERIES, "left").withColumn("usual", F.coalesce(
+        F.try_element_at("by_hour", F.col("hour")), F.try_element_at("by_hour", whole_day)))
+    low, expected, high = (F.get("usual", F.lit(i)) for i in range(3))
+    spread = F.greatest((high - low) / NORMAL_IQR, F.abs(expected) / 100, F.lit(1e-6))
+    return scored.select(*SERIES, "reading_ts", "value", "flag", expected.alias("expected"),
+                         (F.abs(F.col("value") - expected) / spread).alias("score"))

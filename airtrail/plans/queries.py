@@ -20,7 +20,7 @@ from airtrail.operators import reshape as R
 from airtrail.operators.reshape import from_cells, with_measure
 from airtrail.operators.series import hourly_mean
 from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
-from airtrail.plans import air_index, monitoring, revisions
+from airtrail.plans import air_index, curation, monitoring, revisions
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
@@ -529,3 +529,35 @@ def colocated_monitor_agreement(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily air quality index per site over five pollutants, with the one that sets it."""
     return air_index.daily_index(upsert_readings_by_natural_key(spark, data_dir))
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each reading is given its analyzer's history, to catch faults
+    that nobody flagged."""
+    return monitoring.anomaly_scores(upsert_readings_by_natural_key(spark, data_dir))
+
+
+# ------------------------------------------------------------ curated tables
+
+def analysis_ready_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings with units and one spelling of sites and flags, each
+    analyzer minute once: the table analysts start with."""
+    return curation.analysis_ready(_lines(spark, data_dir), load(spark, data_dir, "parameters"))
+
+
+def reading_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each landed reading with the period in which it was
+    current, so any past report can be reproduced."""
+    return curation.validity_history(_lines(spark, data_dir)).drop("confirmed_at")
+
+
+def rekey_cell_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell store under keys without salt, so readings imported twice stop
+    counting twice."""
+    return curation.rekeyed_cells(load(spark, data_dir, "store_cells"))
+
+
+def store_import_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between a reading's clock time and its storing, for each import
+    batch, to find slow imports."""
+    return A.import_lag(load(spark, data_dir, "store_cells"))

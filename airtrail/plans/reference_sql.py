@@ -630,6 +630,49 @@ scaled AS (
 SELECT site, day, max(aqi) AS aqi, arg_min(param_id, (-aqi, param_id)) AS main_param_id, count(*) AS n_params
 FROM scaled GROUP BY site, day"""
 
+ANALYSIS_READY_READINGS_SQL = "WITH" + _USABLE + """,
+tidied AS (
+  SELECT * REPLACE (regexp_replace(regexp_replace(site, '^[ \t]+|[ \t]+$', '', 'g'), '^0+([0-9])', '\\1') AS site),
+    regexp_replace(flag, '\\r+$', '') AS code,
+    regexp_full_match(value, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') AS is_number
+  FROM usable),
+newest AS (
+  SELECT * FROM tidied QUALIFY row_number() OVER (
+    PARTITION BY site, cams, param_id, reading_ts ORDER BY landed_at DESC, source_file DESC, line_no DESC) = 1)
+SELECT n.site, n.cams, n.param_id, n.reading_ts, p.description, p.units,
+  CASE WHEN is_number THEN TRY_CAST(value AS DOUBLE) END AS value,
+  CASE WHEN code <> '""' THEN replace(code, '"', '') END AS flag_code,
+  is_number AND code = '""' AS valid
+FROM newest n LEFT JOIN parameters p ON p.param_id = n.param_id"""
+
+READING_VALIDITY_HISTORY_SQL = "WITH" + _USABLE + """,
+landings AS (
+  SELECT * FROM usable QUALIFY row_number() OVER (
+    PARTITION BY site, cams, param_id, reading_ts, landed_at ORDER BY source_file DESC, line_no DESC) = 1),
+starts AS (
+  SELECT * FROM landings QUALIFY (param_name, value, flag) IS DISTINCT FROM lag((param_name, value, flag)) OVER (
+    PARTITION BY site, cams, param_id, reading_ts ORDER BY landed_at))
+SELECT site, cams, param_id, reading_ts, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY site, cams, param_id, reading_ts ORDER BY landed_at) AS valid_to,
+  param_name, value, flag
+FROM starts"""
+
+REKEY_CELL_STORE_SQL = """
+SELECT regexp_replace(row_key, '^[^/]*([^/]{4}/)', '\\1') AS reading_key, family, qualifier, version, max(value) AS value
+FROM store_cells GROUP BY ALL"""
+
+STORE_IMPORT_LAG_SQL = "WITH" + _STORE + f""",
+stored AS (SELECT row_key, min(version) AS version FROM store_cells GROUP BY row_key),
+lags AS (
+  SELECT 'b' || strftime(make_timestamp(version * 1000), '%Y%m%d') AS batch_id,
+    CASE WHEN {_valid_minute()} THEN (version - epoch_ms(make_timestamp(CAST(year AS BIGINT), CAST(month AS BIGINT),
+      CAST(day AS BIGINT), CAST(hour AS BIGINT), CAST(minute AS BIGINT), 0))) / 3600000.0
+    END AS lag
+  FROM stored JOIN wide USING (row_key))
+SELECT batch_id, count(lag) AS n_readings, count(*) - count(lag) AS n_undated,
+  min(lag) AS min_lag_hours, avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours
+FROM lags GROUP BY batch_id"""
+
 ORACLES = {
     "apply_corrections_to_store": APPLY_CORRECTIONS_TO_STORE_SQL,
     "unified_reading_history": UNIFIED_READING_HISTORY_SQL,
@@ -698,4 +741,8 @@ ORACLES = {
     "hourly_text_round_trip": HOURLY_OZONE_MEANS_SQL,
     # A refresh after the new batch equals the report over all lines.
     "incremental_rolling_refresh": LINES_TO_ROLLING_REPORT_SQL,
+    "analysis_ready_readings": ANALYSIS_READY_READINGS_SQL,
+    "reading_validity_history": READING_VALIDITY_HISTORY_SQL,
+    "rekey_cell_store": REKEY_CELL_STORE_SQL,
+    "store_import_lag": STORE_IMPORT_LAG_SQL,
 }

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrail.functions.time import clock_minute
+from airtrail.functions.time import clock_minute, hours_between
+from airtrail.plans.revisions import DATE_PARTS, time_of
 from airtrail.schema import FAMILY_OF, READING_FIELDS
 
 # The twelve cells a complete reading has, written family:qualifier.
@@ -79,3 +80,22 @@ def store_by_natural_key(wide: DataFrame) -> DataFrame:
     return keyed.groupBy("site", "cams", "param_id", "reading_ts").agg(best.alias("b")).select(
         "site", "cams", "param_id", "reading_ts",
         F.col("b.value").alias("value"), F.col("b.flag").alias("flag"))
+
+
+def import_lag(cells: DataFrame) -> DataFrame:
+    """Hours from a reading's clock time to its first storing, for each day's import batch.
+
+    The oldest cell of a row key tells when it was stored, so corrections don't count.
+    Readings without a real minute have no lag and are counted as `n_undated`.
+    """
+    def newest(name: str) -> F.Column:
+        match = (F.col("family") == FAMILY_OF[name]) & (F.col("qualifier") == name)
+        return F.max(F.when(match, F.struct("version", "value"))).getField("value").alias(name)
+
+    stored = cells.groupBy("row_key").agg(F.min("version").alias("version"), *[newest(n) for n in DATE_PARTS])
+    timed = stored.select(time_of(F.col("version")).alias("stored_at"), clock_minute(*DATE_PARTS).alias("reading_ts"))
+    lags = timed.select(F.concat(F.lit("b"), F.date_format("stored_at", "yyyyMMdd")).alias("batch_id"),
+                        hours_between("reading_ts", "stored_at").alias("lag"))
+    return lags.groupBy("batch_id").agg(
+        F.count("lag").alias("n_readings"), F.count_if(F.col("lag").isNull()).alias("n_undated"),
+        F.min("lag").alias("min_lag_hours"), F.avg("lag").alias("mean_lag_hours"), F.max("lag").alias("max_lag_hours"))

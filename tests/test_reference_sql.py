@@ -9,8 +9,8 @@ from airtrail.plans.reference_sql import ORACLES
 from tests.frames import diff, duck, duck_rows, spark_rows
 
 
-# Indexes often end in exactly half of the sixth decimal.
-DIGITS = {"daily_air_quality_index": 9}
+# Indexes and lags often end in exactly half of the sixth decimal.
+DIGITS = {"daily_air_quality_index": 9, "store_import_lag": 9}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

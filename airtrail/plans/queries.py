@@ -20,7 +20,7 @@ from airtrail.operators import reshape as R
 from airtrail.operators.reshape import from_cells, with_measure
 from airtrail.operators.series import hourly_mean
 from airtrail.operators.stats import pairwise_correlation, sigma_clipped_means
-from airtrail.plans import air_index, curation, monitoring, revisions
+from airtrail.plans import air_index, curation, learned, monitoring, revisions
 from airtrail.plans import hourly as H
 from airtrail.plans import imports as I
 from airtrail.plans import jobs as J
@@ -537,6 +537,26 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.anomaly_scores(upsert_readings_by_natural_key(spark, data_dir))
 
 
+# ------------------------------------------------------------ learned models
+
+def flag_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely quality review is to flag each of the newest readings, learned
+    from the earlier ones."""
+    return learned.flag_likelihoods(upsert_readings_by_natural_key(spark, data_dir))
+
+
+def next_hour_ozone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour ozone per core site, forecast from recent hours and other
+    pollutants, beside what was then measured."""
+    hourly = wide_hourly_pollutants(spark, data_dir).where(F.col("site").isin(*CORE_SITES))
+    return learned.next_hour_forecast(hourly)
+
+
+def site_clustering_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core sites grouped by the shape of their daily ozone cycle."""
+    return learned.profile_clusters(diurnal_ozone_profile(spark, data_dir))
+
+
 # ------------------------------------------------------------ curated tables
 
 def analysis_ready_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.functions.text import is_decimal
+from airtrail.functions.time import hour_ordinal
 from airtrail.plans.monitoring import SERIES
+from airtrail.sources.store import checkpoint_base
 
 PAST = 0.75  # share of the rows, earliest first, that models learn from
 HOURS = range(24)
@@ -103,14 +105,15 @@ def next_hour_forecast(hourly: DataFrame, past: float = PAST) -> DataFrame:
     hours, earliest first.  Returned are the later hours: `forecast`, and `mean` as it
     was measured, which is null where it is missing or still to come.
     """
-    ordinal = F.timestamp_diff("HOUR", _clock(datetime(1970, 1, 1)), F.col("hour_ts"))
     by_site = Window.partitionBy("site").orderBy("ordinal")
 
     def at(hours: int) -> Column:
         return F.first("o3").over(by_site.rangeBetween(hours, hours))
 
+    checkpoint_base(hourly.sparkSession)
+    hourly = hourly.checkpoint()  # every step below reads it again
     until = split_time(hourly, "hour_ts", past) or datetime.max
-    rows = hourly.withColumn("ordinal", ordinal).withColumns(
+    rows = hourly.withColumn("ordinal", hour_ordinal("hour_ts")).withColumns(
         {"mean": at(1), "earlier": at(-1), "day_before": at(-23)}).withColumn(
         "hour_ts", F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).where("o3 IS NOT NULL")
     is_past = F.col("hour_ts") <= _clock(until)
@@ -145,10 +148,12 @@ def profile_clusters(profile: DataFrame, k: int = 4, seed: int = 42) -> DataFram
     level = Window.partitionBy("site")
     spread = F.stddev_pop("mean").over(level)
     shape = F.when(spread > 1e-9, (F.col("mean") - F.avg("mean").over(level)) / spread).otherwise(0.0)
+    checkpoint_base(profile.sparkSession)
     curves = profile.select("site", "hour_of_day", shape.alias("shape")).groupBy("site").pivot(
         "hour_of_day", list(HOURS)).agg(F.first("shape")).na.fill(0.0)
     # one row for each site; in order, so that the same sites always start from the same centres
-    rows = _vector(curves, [str(h) for h in HOURS]).select("site", "features").coalesce(1).sortWithinPartitions("site")
+    rows = _vector(curves, [str(h) for h in HOURS]).select("site", "features").coalesce(1).sortWithinPartitions(
+        "site").checkpoint()
     if rows.isEmpty():
         return rows.select("site", F.lit(0).alias("cluster"), F.lit(0).alias("peak_hour"), F.lit(0.0).alias("distance"))
     model = KMeans(k=k, seed=seed, predictionCol="found").fit(rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrail.functions.time import clock_minute, hours_between
@@ -16,11 +16,14 @@ EXPECTED_CELLS = tuple(sorted(f"{FAMILY_OF[q]}:{q}" for q in READING_FIELDS))
 def cell_version_history(cells: DataFrame) -> DataFrame:
     """Cells written more than once, with their oldest and newest values.
 
-    Copies of a cell row share a version and count once.
+    Copies of a cell row share a version and count once.  Cells with a single version
+    drop out where their rows meet, so only rewritten ones are counted and compared.
     """
+    cell = Window.partitionBy("row_key", "family", "qualifier")
+    rewritten = cells.withColumn("rewritten", F.min("version").over(cell) < F.max("version").over(cell)).where("rewritten")
     oldest = F.min(F.struct("version", "value"))
     newest = F.max(F.struct("version", "value"))
-    hist = cells.groupBy("row_key", "family", "qualifier").agg(
+    hist = rewritten.groupBy("row_key", "family", "qualifier").agg(
         F.count_distinct("version").alias("n_versions"), oldest.alias("o"), newest.alias("l"))
     return hist.where(F.col("n_versions") >= 2).select(
         "row_key", "family", "qualifier", "n_versions",

@@ -141,13 +141,19 @@ def upsert_readings(spark: SparkSession, input_path: str, table_path: str, num_f
 
 def latest_per_monitor(current_lines: DataFrame, monitors: DataFrame) -> DataFrame:
     """Last reading of each analyzer: greatest minute among lines with its cams,
-    value and flag of the winning line of that minute, and its line count."""
+    value and flag of the winning line of that minute, and its line count.
+
+    The last minutes are found first, in a table as small as that of the analyzers, so only
+    the lines of those minutes are sorted for the winner.
+    """
     u = usable_readings(current_lines)
-    last = F.max(F.struct("reading_ts", "landed_at", "source_file", "line_no", "value", "flag"))
-    per_cams = u.groupBy("cams").agg(last.alias("l"), F.count(F.lit(1)).alias("n_lines"))
-    return monitors.select("monitor_id", "site", "cams").join(per_cams, "cams", "left").select(
-        "monitor_id", "site", F.col("l.reading_ts").alias("last_ts"),
-        F.col("l.value").alias("value"), F.col("l.flag").alias("flag"),
+    per_cams = u.groupBy("cams").agg(F.max("reading_ts").alias("last_ts"), F.count(F.lit(1)).alias("n_lines")).join(
+        F.broadcast(monitors.select("cams")), "cams", "left_semi")
+    win = F.max(F.struct("landed_at", "source_file", "line_no", "value", "flag"))
+    last = F.broadcast(per_cams.select("cams", F.col("last_ts").alias("reading_ts")))
+    winners = u.join(last, ["cams", "reading_ts"]).groupBy("cams").agg(win.alias("l"))
+    return monitors.select("monitor_id", "site", "cams").join(per_cams, "cams", "left").join(winners, "cams", "left").select(
+        "monitor_id", "site", "last_ts", F.col("l.value").alias("value"), F.col("l.flag").alias("flag"),
         F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
 
 

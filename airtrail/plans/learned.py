@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airtrail.functions.text import is_decimal
 from airtrail.functions.time import hour_ordinal
 from airtrail.plans.monitoring import SERIES
-from airtrail.sources.store import checkpoint_base
+from airtrail.sources.store import checkpoint_base, saved
 
 PAST = 0.75  # share of the rows, earliest first, that models learn from
 HOURS = range(24)
@@ -77,10 +77,14 @@ def flag_likelihoods(current: DataFrame, past: float = PAST) -> DataFrame:
     A logistic regression learns from the share `past` of the readings, earliest first;
     the later ones are scored and returned with the flag they have so far.  If the past
     holds no flag, or nothing but flags, the likelihood is its share of flags.
+
+    The readings and their features are worked out once and kept in the shared folder.
     """
+    current = saved(current.select(*SERIES, "reading_ts", "value", "flag"), "current-readings")
     until = split_time(current, "reading_ts", past)
     until = until or datetime.max
     known, features = flag_features(current, until)
+    known = saved(known.select(*SERIES, "reading_ts", "value_text", "flag", "flagged", *features), "flag-features")
     rows = _vector(known, features)
     earlier = rows.where(F.col("reading_ts") <= _clock(until))
     share = earlier.agg(F.avg("flagged")).first()[0]

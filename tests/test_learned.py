@@ -37,6 +37,12 @@ def test_a_past_of_one_kind_gives_its_share(spark, flag, share):
     assert len(got) == 5 and {r["likelihood"] for r in got} == {share}
 
 
+def test_flag_features_are_worked_out_once(spark):
+    rows = [("8", "17", "1", START + timedelta(hours=i), str(i % 5), "MAL" if i % 4 == 0 else '""') for i in range(40)]
+    plan = flag_likelihoods(spark.createDataFrame(rows, READINGS))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
+
+
 def _ozone(i: int) -> float:
     return 30 + 15 * math.sin(i * math.pi / 12)
 

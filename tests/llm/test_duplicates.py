@@ -12,7 +12,8 @@ import xxhash
 from airtrail.llm.components import components
 from airtrail.llm.exact import exact_duplicates
 from airtrail.llm.lines import repeated_lines, without_lines
-from airtrail.llm.passages import agreed, compact_windows, matching_passages, repeated_passages, shared_passages, tokens_of
+from airtrail.llm.passages import (
+    agreed, compact_windows, matching_passages, repeated_passages, shared_passages, tokens_of, unchanged_run, window_minimums)
 from airtrail.llm.simhash import fingerprint, fingerprint_links, simhash_groups
 from tests.llm.conftest import words
 
@@ -106,6 +107,16 @@ def test_compact_windows_cover_each_subsequence_once():
             assert [values[w[1]] for w in inside] == [values[start:end].min()]
 
 
+def test_long_common_runs_share_a_window_and_short_lines_do_not():
+    run = unchanged_run(46, 0.8)
+    assert run == 20  # runs of five words, which is 24 words
+    for seed in range(0, 200, 5):
+        for n, shared in ((24, True), (13, False)):
+            texts = [f"{words(5000 + seed + k, 40)} {words(7000 + seed, n)} {words(6000 + seed + k, 40)}" for k in (0, 1)]
+            one, two = (set(window_minimums(tokens_of(t), run)[1].tolist()) for t in texts)
+            assert bool(one & two) == shared
+
+
 def test_repeated_passages(spark, odd_docs, no_docs):
     shared = words(50, 70)
     rows = [(1, words(11, 200) + " " + shared + " " + words(12, 90)), (2, words(13, 30) + "\n" + shared + " " + words(14, 300)),

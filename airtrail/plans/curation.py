@@ -38,7 +38,7 @@ def analysis_ready(lines: DataFrame, parameters: DataFrame) -> DataFrame:
     """
     rows = usable_readings(lines).select(*CURRENT_COLUMNS).withColumn("site", tidy_site("site"))
     flag = strip_trailing_cr("flag")
-    typed = newest_readings(rows).select(
+    typed = newest_readings(rows, lines.count()).select(
         *NATURAL_KEY, F.when(is_decimal("value"), F.col("value").try_cast("double")).alias("value"),
         F.when(flag != UNFLAGGED, F.replace(flag, F.lit('"'), F.lit(""))).alias("flag_code"))
     units = parameters.select("param_id", "description", "units")

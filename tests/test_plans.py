@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from airtrail.plans import imports
 from airtrail.plans import queries as Q
 from airtrail.plans.imports import current_readings, latest_per_monitor
 from airtrail.plans.line_audit import conflicting_readings
@@ -60,6 +61,12 @@ def test_current_readings_are_sorted_in_shuffle_partitions_only(spark, sf001):
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
 
 
+def test_more_lines_are_sorted_by_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(imports, "LINES_PER_TASK", 100)
+    lines = read_lines_table(spark, f"{sf001}/reading_lines.parquet")
+    assert current_readings(lines).rdd.getNumPartitions() == -(-lines.count() // 100)
+
+
 def test_only_last_minutes_are_sorted_for_the_latest_reading(spark, sf001):
     lines = read_lines_table(spark, f"{sf001}/reading_lines.parquet")
     plan = _plan(latest_per_monitor(lines, spark.read.parquet(f"{sf001}/monitors.parquet")))

@@ -199,6 +199,28 @@ def test_batch_and_stream_imports_share_the_stored_table(spark):
     assert sorted(map(tuple, got)) == [("f1", "01", 12), ("f2", "b20110206", 12)]
 
 
+def test_streaming_ingest_looks_lines_up_before_they_are_split(spark, monkeypatch):
+    base, plans, looked_up = _dir(), [], []
+    gathered, prune_to = SJ.gathered, SJ.prune_to
+    monkeypatch.setattr(SJ, "gathered", lambda df, by: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or gathered(df, by))
+    monkeypatch.setattr(SJ, "prune_to", lambda state, batch, col: looked_up.append(batch) or prune_to(state, batch, col))
+    # Made up for the test: lines of two days, one of them twice, a short one, an empty one and one without a text.
+    _lines(spark, files=("f1",), extra=("short", "", None)).unionByName(
+        _lines(spark, n_hours=1, files=("f1",))).unionByName(
+        _lines(spark, n_hours=1, files=("f2",)).withColumn("landed_at", F.lit(dt.datetime(2011, 2, 9)))).coalesce(
+        1).write.parquet(f"{base}/landing")
+    for checkpoint in ("ck", "lost-progress"):  # the second run reads the same file again
+        SJ.file_ingest(landed_lines_stream(spark, f"{base}/landing"), f"{base}/t", f"{base}/q", f"{base}/{checkpoint}")
+        got = spark.read.parquet(f"{base}/t").groupBy("batch_id", "source_file").count().collect()
+        assert sorted(map(tuple, got)) == [("b20110206", "f1", 13), ("b20110209", "f2", 1)]
+        assert sorted(r["line"] for r in spark.read.parquet(f"{base}/q").collect()) == ["", "short"]
+    for batch in looked_up:  # no file is read for it again
+        assert not batch.inputFiles() and sorted(r["batch_id"] for r in batch.collect()) == ["b20110206", "b20110209"]
+    for readings in plans[::2]:
+        assert readings.index("Generate inline") < readings.index("Join LeftAnti")  # a plan lists its last step first
+
+
 def test_streaming_dedup_keeps_odd_dates_and_breaks_ties_by_file(spark):
     base = _dir()
 

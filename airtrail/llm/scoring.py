op8_lm_scoring: hash each text once when it is scored

Symptom: scoring documents spent far more CPU time in the Python workers than reading and moving the texts took.
Evidence: over 0.1 GB of documents the workers took 179 CPU seconds and the JVM 23. A profile of one block showed each text hashed twice for its scores, every repeated word searched again, and a document's own counts worked out once more for each model.
Fix: a block's words and pairs are hashed once and kept while it is scored; each distinct word or pair of a text is looked up once, and both models use its counts.
Effect: at 0.6 GB of input CPU 884 -> 743 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 8280 -> 5990 s, shuffle 24.06 -> 24.06 GB, spill 0.00 -> 0.00 GB, read 21.22 -> 21.22 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 493 -> 370 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -76,18 +76,21 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
         "vocabulary": once * words.sum(), "target_words": once * sums[0][words].sum(), "all_words": once * sums[1][words].sum()})
 
 
-def _loss(n: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int, prior: float,
-          learned: bool) -> float:
+def _placed(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the distinct words or pairs of a text stand in `keys`, which of them comes at each place, and how often each."""
+    distinct, order, own = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.searchsorted(keys, distinct), order, own
+
+
+def _loss(n: np.ndarray, words: tuple, pairs: tuple, total: int, vocabulary: int, prior: float, learned: bool) -> float:
     """Mean loss in nats of each word after the one before it, smoothed with the word alone and that with even odds.
 
-    If the model learned from this text, the text's own counts are taken off first.
+    `words` and `pairs` are those of a text as `_placed` gives them.  If the model learned
+    from this text, the text's own counts are taken off first.
     """
-    of_word, of_pair = n[words], n[pairs]
+    of_word, of_pair = ((n[at] - own if learned else n[at])[order] for at, order, own in (words, pairs))
     if learned:
-        for counts, places in ((of_word, words), (of_pair, pairs)):
-            _, place, own = np.unique(places, return_inverse=True, return_counts=True)
-            counts -= own[place]
-        total -= len(words)
+        total -= len(of_word)
     alone = (of_word + prior / vocabulary) / (total + prior)
     return float(-np.log((of_pair + prior * alone) / (np.roll(of_word, 1) + prior)).mean())
 
@@ -139,13 +142,16 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         docs, targets = _split(rows)
-        keys = _block_counts(rows)[0]
+        hashes = [grams(text) for text in docs["text"]]
+        every = np.concatenate([np.zeros(0, np.uint64), *(g for both in hashes for g in both)])
+        keys, _ = np.unique(every, return_counts=True)  # without counts numpy hashes first, which takes longer here
+        del every
         known = known.sort_values("part")
         models = [np.concatenate([np.zeros(0, np.int64), *map(_unpacked, known[m])]) for m in ("target", "background")]
         scored = []
-        for key, text in zip(docs["id"], docs["text"]):
-            words, pairs = (np.searchsorted(keys, g) for g in grams(text))
-            losses = [_loss(n, words, pairs, total, vocabulary, prior, learned) if len(words) else None
+        for key, (words, pairs) in zip(docs["id"], hashes):
+            placed = _placed(keys, words), _placed(keys, pairs)
+            losses = [_loss(n, *placed, total, vocabulary, prior, learned) if len(words) else None
                       for n, total, prior, learned in zip(models, totals, priors, (key in targets, True))]
             scored.append((key, len(words), *losses))
         return pd.DataFrame(scored, columns=["id", "n_symbols", "target_loss", "background_loss"]).astype(

@@ -16,7 +16,7 @@ import corpus_pipeline
 from airtrail.llm.benchmark_leaks import benchmark_hits
 from airtrail.llm.language import document_evidence, fit_documents, identify_languages, page_evidence
 from airtrail.llm.packing import END_ID, TOKENIZER_FILE, WordEncoder, pack_documents, plan_best_fit
-from airtrail.llm.scoring import cross_entropy_difference
+from airtrail.llm.scoring import _placed, cross_entropy_difference
 from airtrail.llm.shards import SLOTS, balance, load_slot_map, save_slot_map, shard_rows
 from airtrail.llm.token_counts import MODEL_FILE, TrieCounter, learned_scores, ranked_scores, token_counts
 from tests.llm.conftest import words
@@ -86,6 +86,13 @@ def test_scores_tell_target_from_background(spark, odd_docs, no_docs):
     assert cross_entropy_difference(no_docs, no_docs).count() == 0
 
 
+def test_scores_look_up_a_repeated_word_once():
+    keys = np.array([2, 4, 6, 8], np.uint64)
+    at, order, own = _placed(keys, np.array([8, 4, 8, 8], np.uint64))
+    assert (at.tolist(), order.tolist(), own.tolist()) == ([1, 3], [1, 0, 1, 1], [1, 3])
+    assert [len(a) for a in _placed(keys, keys[:0])] == [0, 0, 0]
+
+
 def test_scores_learn_words_and_phrases(spark, monkeypatch):
     monkeypatch.setattr("airtrail.llm.scoring.BLOCK_CHARS", 1000)  # many blocks
     monkeypatch.setattr("airtrail.llm.scoring.PART_CHARS", 3000)
